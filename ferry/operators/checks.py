@@ -168,3 +168,30 @@ def violation_counts(flagged: DataFrame) -> dict[str, int]:
         return {}
     row = flagged.agg(*[F.count_if(col(n)).alias(n) for n in names]).collect()[0]
     return {n: int(row[n]) for n in names}
+
+
+def constraint_report(spark, source: DataFrame, target: TableDecl, source_decl: TableDecl | None,
+                      key: str | None, existing: DataFrame | None,
+                      parents: dict[str, DataFrame]) -> DataFrame:
+    """Violations per declared constraint of ``target`` over converted source rows.
+
+    One row per constraint, zero counts included; all counts come from one
+    aggregation over the flagged rows.
+    """
+    from ferry.operators.columns import conform
+    conformed = conform(spark, source, target, source_decl, allow_missing=True)
+    stored = {f.name: f.dataType for f in source.schema.fields}
+    source_types = {}
+    for c in target.columns:
+        if c.name in stored:
+            decl = source_decl.column(c.name) if source_decl is not None else None
+            source_types[c.name] = decl.data_type if decl is not None else stored[c.name].simpleString()
+    wanted = declared_constraints(target, source_types, key)
+    flagged = violation_flags(conformed, target, key, existing, parents)
+    have = set(flagged.columns)
+    aggs = [(F.count_if(col(f"{c.kind}:{c.column}")) if f"{c.kind}:{c.column}" in have
+             else F.lit(0)).cast("bigint").alias(f"{c.kind}:{c.column}") for c in wanted]
+    counts = flagged.agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(c.kind).alias("constraint_kind"), F.lit(c.column).alias("column_name"),
+                               col(f"{c.kind}:{c.column}").alias("violations")) for c in wanted])
+    return counts.select(F.inline(pairs))

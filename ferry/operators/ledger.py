@@ -23,6 +23,7 @@ OPTION_COLUMNS = [
     ("source", "STRING"), ("pkey", "STRING"), ("parts", "INT"), ("mode", "STRING"),
     ("condition", "STRING"), ("batchsize", "INT"), ("start_after", "BIGINT"),
     ("run_order", "INT"), ("batch", "INT"), ("replaced", "BOOLEAN"), ("error", "STRING"),
+    ("rejected", "BIGINT"),
 ]
 LEDGER_SCHEMA = T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in LEDGER_COLUMNS))
 FULL_LEDGER_SCHEMA = T.StructType.fromDDL(
@@ -267,3 +268,40 @@ def config_drift(ledger: DataFrame, config: DataFrame) -> DataFrame:
     return out.select("target", "stage_id", "ledger_parts", "config_parts",
                       (F.col("config_parts").isNull()
                        | (F.col("config_parts") != F.col("ledger_parts"))).alias("changed"))
+
+
+def tune_batch_size(ledger: DataFrame, config: DataFrame, target_seconds: float = 60.0,
+                    min_size: int = 1000, max_size: int = 10_000_000) -> DataFrame:
+    """Batch size per target that keeps a committed batch near ``target_seconds``.
+
+    A batch shows in the ledger as a running row whose rows and elapsed time
+    grew since the job's previous row. Each stage gives a rate (rows over
+    seconds of its batches); the rates are smoothed across stages with weights
+    halving per older stage, so the suggestion follows the latest loads while
+    damping one noisy stage.
+    """
+    rows = ledger.select(*[c for c, _ in LEDGER_COLUMNS]).distinct()
+    w = Window.partitionBy("job_id").orderBy("seq")
+    steps = rows.select("job_id", "stage_id", "stage_ts", "target", "state", "rows", "elapsed_us",
+                        F.lag("rows").over(w).alias("prev_rows"),
+                        F.lag("elapsed_us").over(w).alias("prev_us"))
+    batches = steps.where((F.col("state") == "running") & (F.col("rows") > F.col("prev_rows"))
+                          & (F.col("elapsed_us") > F.col("prev_us"))).select(
+        "target", "stage_id", "stage_ts", (F.col("rows") - F.col("prev_rows")).alias("n"),
+        ((F.col("elapsed_us") - F.col("prev_us")) / 1e6).alias("s"))
+    per_stage = batches.groupBy("target", "stage_id", "stage_ts").agg(
+        F.count(F.lit(1)).alias("batches"), (F.sum("n") / F.sum("s")).alias("rate"))
+    recent = Window.partitionBy("target").orderBy(F.col("stage_ts").desc(), F.col("stage_id").desc())
+    weighted = per_stage.withColumn("w", F.pow(F.lit(0.5), F.row_number().over(recent) - 1))
+    smooth = weighted.groupBy("target").agg(
+        F.count(F.lit(1)).cast("bigint").alias("stages_measured"),
+        F.sum("batches").cast("bigint").alias("batches_measured"),
+        (F.sum(F.col("rate") * F.col("w")) / F.sum("w")).alias("rows_per_second"))
+    cfg = config.groupBy(F.lower("target").alias("__t")).agg(F.max("batchsize").alias("current_batchsize"))
+    out = smooth.join(cfg, F.lower(smooth["target"]) == cfg["__t"], "left")
+    suggested = F.least(F.lit(max_size), F.greatest(
+        F.lit(min_size), F.round(F.col("rows_per_second") * F.lit(target_seconds)))).cast("int")
+    return out.select("target", F.col("current_batchsize").cast("int").alias("current_batchsize"),
+                      "stages_measured", "batches_measured", "rows_per_second",
+                      F.lit(float(target_seconds)).alias("target_seconds"),
+                      suggested.alias("suggested_batchsize"))
