@@ -87,6 +87,7 @@ def copy_keyless(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     tables, transfer = open_transfer(spark, tables_dir, work_dir)
     row = ConfigRow(AUDIT, "audit_updates", None, Decimal(1), 1, True,
                     "lower(trim(action)) = 'update'", None)
+    transfer.allow_new_target("audit_updates")
     run_quietly(transfer, [row])
     return transfer.warehouse.read_target("audit_updates", tables.read(AUDIT).schema)
 

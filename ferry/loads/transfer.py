@@ -23,7 +23,7 @@ from ferry.operators.ledger import latest_jobs
 from ferry.operators.rows import filter_condition, next_batch_bound, part_of
 from ferry.plans.config import ConfigRow, read_config
 from ferry.plans.stage import plan_frame, plan_jobs
-from ferry.sources.fs import path_exists
+from ferry.sources.fs import path_exists, write_text
 from ferry.sources.tables import TableFolder
 from ferry.spec import Catalog, TableDecl
 
@@ -94,6 +94,16 @@ class Transfer:
         self.catalog = catalog
         self.clock = clock
         self.use_comments = use_comments
+        self.new_targets: set[str] = set()
+        # This object is the ledger's one writer: it keeps the state of the
+        # jobs it touched and the stages it planned instead of re-reading them.
+        self._jobs: dict[int, JobState] = {}
+        self._own_stages: set[int] = set()
+        self._replaced: set[tuple[int, str]] = set()
+
+    def allow_new_target(self, name: str) -> None:
+        """Let a copy create ``name``, an undeclared target, with the source's schema."""
+        self.new_targets.add(name.lower())
 
     # ---- planning -------------------------------------------------------
     def plan_stage(self, config: DataFrame | list[ConfigRow],
@@ -101,13 +111,14 @@ class Transfer:
         """Open a new stage and record one pending ledger row per job."""
         rows = read_config(config) if isinstance(config, DataFrame) else list(config)
         ledger = self.warehouse.ledger()
-        jobs = plan_jobs(self.spark, rows, self.catalog, ledger, targets)
+        jobs = plan_jobs(self.spark, rows, self.catalog, ledger, targets, self.resolve)
         ids = ledger.agg(F.max("stage_id").alias("s"), F.max("job_id").alias("j")).collect()[0]
         stage_id = max(int(ids["s"] or 0), self.warehouse_stage_max()) + 1
         first_job = int(ids["j"] or 0) + 1
         now = self.clock()
-        self.warehouse.spark.createDataFrame([(stage_id, now)], "stage_id BIGINT, stage_ts TIMESTAMP_NTZ") \
-            .coalesce(1).write.mode("append").parquet(f"{self.warehouse.root}/stages")
+        write_text(self.spark, f"{self.warehouse.root}/stages/{stage_id}.json",
+                   f'{{"stage_id": {stage_id}, "stage_ts": "{now.isoformat()}"}}\n')
+        self._own_stages.add(stage_id)
         pending = []
         for i, j in enumerate(jobs):
             r = j.row
@@ -118,17 +129,34 @@ class Transfer:
                 parts=r.parts, mode=r.mode, condition=r.condition, batchsize=r.batchsize,
                 start_after=j.start_after, run_order=j.run_order, batch=0, replaced=False))
         self.warehouse.append_ledger(pending)
+        for r in pending:
+            self._jobs[r["job_id"]] = JobState(
+                job_id=r["job_id"], stage_id=stage_id, target=r["target"], part=r["part"], seq=1,
+                state="pending", lastseq=r["lastseq"], rows=0, total=None, elapsed_us=None, ts=None,
+                stage_ts=now, source=r["source"], pkey=r["pkey"], parts=r["parts"], mode=r["mode"],
+                condition=r["condition"], batchsize=r["batchsize"], start_after=r["start_after"],
+                run_order=r["run_order"], batch=0, replaced=False)
         return stage_id, plan_frame(self.spark, jobs)
 
+    def resolve(self, name: str) -> TableDecl | None:
+        """An undeclared table: a stored source, or a target this warehouse holds."""
+        if self.sources.exists(name):
+            return TableDecl.from_schema(name, self.sources.read(name).schema)
+        if name in self.warehouse.target_names() or name.lower() in self.new_targets:
+            return TableDecl(name, ())
+        return None
+
     def warehouse_stage_max(self) -> int:
         path = f"{self.warehouse.root}/stages"
         if not path_exists(self.spark, path):
             return 0
-        r = self.spark.read.parquet(path).agg(F.max("stage_id")).collect()[0][0]
+        r = self.spark.read.schema("stage_id BIGINT").json(path).agg(F.max("stage_id")).collect()[0][0]
         return int(r or 0)
 
     # ---- ledger state ---------------------------------------------------
     def _job_state(self, job_id: int) -> JobState:
+        if job_id in self._jobs:
+            return self._jobs[job_id]
         hist = self.warehouse.ledger().where(F.col("job_id") == F.lit(job_id))
         rows = latest_jobs(hist).collect()
         if not rows:
@@ -136,7 +164,7 @@ class Transfer:
         r = rows[0].asDict()
         first = hist.where(F.col("source").isNotNull()).orderBy("seq").limit(1).collect()
         opts = first[0].asDict() if first else r
-        return JobState(
+        state = JobState(
             job_id=job_id, stage_id=r["stage_id"], target=r["target"], part=r["part"],
             seq=r["seq"], state=r["state"], lastseq=int(r["lastseq"] or 0), rows=int(r["rows"] or 0),
             total=r["total"], elapsed_us=r["elapsed_us"], ts=r["ts"], stage_ts=r["stage_ts"],
@@ -144,8 +172,14 @@ class Transfer:
             condition=opts["condition"], batchsize=opts["batchsize"],
             start_after=int(opts["start_after"] or 0), run_order=opts["run_order"],
             batch=int(r["batch"] or 0), replaced=bool(r["replaced"]))
+        self._jobs[job_id] = state
+        return state
 
     def _replaced_in_stage(self, stage_id: int, target: str) -> bool:
+        if (stage_id, target) in self._replaced:
+            return True
+        if stage_id in self._own_stages:
+            return False
         hit = (self.warehouse.ledger()
                .where((F.col("stage_id") == stage_id) & (F.col("target") == target)
                       & F.coalesce(F.col("replaced"), F.lit(False)))
@@ -164,9 +198,12 @@ class Transfer:
             parts=s.parts, mode=s.mode, condition=s.condition, batchsize=s.batchsize,
             start_after=s.start_after, run_order=s.run_order, batch=s.batch, replaced=s.replaced,
             error=error)])
+        if s.replaced:
+            self._replaced.add((s.stage_id, s.target))
 
     # ---- declared tables -----------------------------------------------
     def target_decl(self, target: str, source_df: DataFrame) -> TableDecl:
+        """The declared target, else the target takes the source's schema."""
         decl = self.catalog.get(target)
         return decl if decl is not None else TableDecl.from_schema(target, source_df.schema)
 
@@ -198,7 +235,6 @@ class Transfer:
             decl = self.target_decl(s.target, src)
             source_decl = self.catalog.get(s.source)
             self._refuse_missing_declared(src, decl, source_decl)
-            self._record(s, "running", started)
             selected = self._selected_rows(src, s)
             mark = s.lastseq if s.pkey is not None else None
             pending = self._count(selected, s, mark)
@@ -228,9 +264,9 @@ class Transfer:
                 s.rows += written
                 if s.pkey is not None and top is not None:
                     s.lastseq = max(s.lastseq, int(top))
-                self._record(s, "running", started)
                 if s.batchsize is None or s.pkey is None:
-                    break
+                    break  # one pass: the completed row below records it
+                self._record(s, "running", started)
             if s.mode == "replace" and not s.replaced:
                 self.warehouse.empty_target(s.target, decl)
                 s.replaced = True

@@ -3,19 +3,27 @@
 Every committed batch of a target lands in its own ``_load=<stage>-<job>-<batch>``
 partition. Appends use dynamic partition overwrite, so replaying a batch after
 a crash replaces what the interrupted attempt left instead of adding to it. A
-replace is a static overwrite by the first batch of the stage. The ledger is
-append-only: one small file per state change, never rewritten in place.
+replace is a static overwrite by the first batch of the stage.
+
+The ledger is append-only: history adopted from elsewhere is Parquet under
+``ledger/history``; every later state change is one small JSON-lines file
+under ``ledger/changes``, written through the Hadoop file system API so a
+change costs no Spark job and is never rewritten in place.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions.identifiers import col
 from ferry.operators.ledger import FULL_LEDGER_SCHEMA
-from ferry.sources.fs import list_names, path_exists
+from ferry.sources.fs import list_names, path_exists, write_text
 from ferry.spec import TableDecl
 
 LOAD = "_load"
@@ -25,6 +33,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._stored: DataFrame | None = None
+        self._appended: list[tuple] = []
 
     # ---- targets -------------------------------------------------------
     def target_path(self, name: str) -> str:
@@ -77,21 +87,47 @@ class Warehouse:
         return f"{self.root}/ledger"
 
     def ledger(self) -> DataFrame:
-        if not path_exists(self.spark, self.ledger_path):
-            return self.spark.createDataFrame([], FULL_LEDGER_SCHEMA)
-        return self.spark.read.schema(FULL_LEDGER_SCHEMA).parquet(self.ledger_path)
+        """Every ledger row: those stored when first read, plus this writer's own.
+
+        One writer per ledger is assumed, so rows this object appended are
+        served from memory instead of listing their files again.
+        """
+        if self._stored is None:
+            parts = []
+            if path_exists(self.spark, f"{self.ledger_path}/history"):
+                parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA).parquet(f"{self.ledger_path}/history"))
+            if path_exists(self.spark, f"{self.ledger_path}/changes"):
+                parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA)
+                             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+                             .json(f"{self.ledger_path}/changes"))
+            stored = self.spark.createDataFrame([], FULL_LEDGER_SCHEMA)
+            for p in parts:
+                stored = stored.unionByName(p)
+            self._stored = stored
+        if not self._appended:
+            return self._stored
+        return self._stored.unionByName(self.spark.createDataFrame(self._appended, FULL_LEDGER_SCHEMA))
 
     def append_ledger(self, rows: list[dict]) -> None:
+        """Durably append ledger rows (one small file) before anything relies on them."""
         if not rows:
             return
         names = FULL_LEDGER_SCHEMA.fieldNames()
         data = [tuple(r.get(n) for n in names) for r in rows]
-        (self.spark.createDataFrame(data, FULL_LEDGER_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.ledger_path))
+
+        def enc(v):
+            return v.isoformat() if isinstance(v, dt.datetime) else v
+        text = "".join(json.dumps({n: enc(v) for n, v in zip(names, d) if v is not None}) + "\n"
+                       for d in data)
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        write_text(self.spark, f"{self.ledger_path}/changes/{stamp}-{uuid.uuid4().hex[:8]}.json", text)
+        if self._stored is not None:
+            self._appended.extend(data)
 
     def import_ledger(self, history: DataFrame) -> None:
         """Continue a ledger kept elsewhere: its rows become this ledger's history."""
         have = set(history.columns)
         cols = [col(f.name).cast(f.dataType).alias(f.name) if f.name in have
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in FULL_LEDGER_SCHEMA.fields]
-        history.select(*cols).write.mode("append").parquet(self.ledger_path)
+        history.select(*cols).write.mode("append").parquet(f"{self.ledger_path}/history")
+        self._stored, self._appended = None, []

@@ -54,17 +54,26 @@ def read_config(config: DataFrame) -> list[ConfigRow]:
     return sorted(out, key=lambda r: (r.source, r.target))
 
 
-def config_problems(spark: SparkSession, rows: list[ConfigRow], catalog: Catalog) -> list[tuple[ConfigRow, str]]:
-    """(row, problem) for every config problem; valid rows give nothing."""
+def config_problems(spark: SparkSession, rows: list[ConfigRow], catalog: Catalog,
+                    resolve=None) -> list[tuple[ConfigRow, str]]:
+    """(row, problem) for every config problem; valid rows give nothing.
+
+    Tables are known when the catalog declares them; ``resolve`` may name
+    more (for example stored tables), returning their TableDecl or None.
+    """
+    def lookup(name):
+        decl = catalog.get(name)
+        return decl if decl is not None or resolve is None else resolve(name)
+
     out: list[tuple[ConfigRow, str]] = []
     targets: dict[str, int] = {}
     for r in rows:
         targets[r.target.lower()] = targets.get(r.target.lower(), 0) + 1
     for r in rows:
-        src = catalog.get(r.source)
+        src = lookup(r.source)
         if src is None:
             out.append((r, "unknown_source"))
-        if catalog.get(r.target) is None:
+        if lookup(r.target) is None:
             out.append((r, "unknown_target"))
         if src is not None and r.pkey is not None and src.column(r.pkey) is None:
             out.append((r, "unknown_key"))

@@ -47,13 +47,13 @@ def select_rows(rows: list[ConfigRow], catalog: Catalog, targets: list[str] | No
 
 
 def plan_jobs(spark: SparkSession, rows: list[ConfigRow], catalog: Catalog, ledger: DataFrame,
-              targets: list[str] | None = None) -> list[PlannedJob]:
+              targets: list[str] | None = None, resolve=None) -> list[PlannedJob]:
     """Jobs of a new stage, with each append job's start mark from the ledger.
 
     Rows with a config problem give no job. Marks come from one grouped
     aggregate over the ledger (one value per target and part).
     """
-    bad = {(r.source, r.target) for r, _ in config_problems(spark, rows, catalog)}
+    bad = {(r.source, r.target) for r, _ in config_problems(spark, rows, catalog, resolve)}
     chosen = [r for r in select_rows(rows, catalog, targets) if (r.source, r.target) not in bad]
     appended = {r.target for r in chosen if r.mode == "append" and r.pkey is not None}
     marks: dict[tuple[str, int], int] = {}

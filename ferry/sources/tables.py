@@ -22,6 +22,7 @@ class TableFolder:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._names: dict[str, str] | None = None
+        self._frames: dict[str, DataFrame] = {}
 
     def _listing(self) -> dict[str, str]:
         if self._names is None:
@@ -50,7 +51,11 @@ class TableFolder:
         return f"{self.folder}/{stored}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as a lazy DataFrame; the footer schema is read once per name."""
+        path = self.path(name)
+        if path not in self._frames:
+            self._frames[path] = self.spark.read.parquet(path)
+        return self._frames[path]
 
 
 def scan_table(spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
