@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ferry.spec import parse_type
+
 LEDGER_COLUMNS = [
     ("job_id", "BIGINT"), ("stage_id", "BIGINT"), ("target", "STRING"), ("part", "INT"),
     ("seq", "INT"), ("state", "STRING"), ("lastseq", "BIGINT"), ("rows", "BIGINT"),
@@ -25,9 +27,9 @@ OPTION_COLUMNS = [
     ("run_order", "INT"), ("batch", "INT"), ("replaced", "BOOLEAN"), ("error", "STRING"),
     ("rejected", "BIGINT"),
 ]
-LEDGER_SCHEMA = T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in LEDGER_COLUMNS))
-FULL_LEDGER_SCHEMA = T.StructType.fromDDL(
-    ", ".join(f"`{n}` {t}" for n, t in LEDGER_COLUMNS + OPTION_COLUMNS))
+LEDGER_SCHEMA = T.StructType([T.StructField(n, parse_type(t)) for n, t in LEDGER_COLUMNS])
+FULL_LEDGER_SCHEMA = T.StructType([T.StructField(n, parse_type(t))
+                                   for n, t in LEDGER_COLUMNS + OPTION_COLUMNS])
 
 STATES = ("running", "failed", "pending", "completed")
 
