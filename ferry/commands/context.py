@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ferry.loads.transfer import Transfer
 from ferry.loads.warehouse import Warehouse
 from ferry.session import new_work_dir
+from ferry.sources.fs import path_exists
 from ferry.sources.tables import TableFolder
 from ferry.spec import Catalog
 
@@ -62,14 +63,10 @@ def open_transfer(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     """
     tables = Tables(spark, tables_dir)
     wh = Warehouse(spark, work_dir or new_work_dir(spark, "warehouse"))
-    if work_dir is None or not wh.has_target("__none__"):
-        fresh = not wh.target_names()
-        if fresh:
-            for decl in tables.catalog.tables():
-                if not decl.name.lower().startswith("src_") and tables.folder.exists(decl.name):
-                    wh.import_table(decl.name, tables.read(decl.name), decl)
-            if with_history and tables.folder.exists(LEDGER):
-                from ferry.sources.fs import path_exists
-                if not path_exists(spark, wh.ledger_path):
-                    wh.import_ledger(tables.ledger)
+    if not wh.target_names():
+        for decl in tables.catalog.tables():
+            if not decl.name.lower().startswith("src_") and tables.folder.exists(decl.name):
+                wh.adopt_when_used(decl.name, tables.read(decl.name), decl)
+    if with_history and tables.folder.exists(LEDGER) and not path_exists(spark, wh.ledger_path):
+        wh.import_ledger(tables.ledger)
     return tables, Transfer(spark, tables.folder, wh, tables.catalog)

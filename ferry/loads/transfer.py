@@ -337,6 +337,10 @@ class Transfer:
 
     # ---- stages ---------------------------------------------------------
     def stage_jobs(self, stage_id: int) -> list[int]:
+        """Job ids of a stage in run order."""
+        if stage_id in self._own_stages:
+            mine = [j for j in self._jobs.values() if j.stage_id == stage_id]
+            return [j.job_id for j in sorted(mine, key=lambda j: (j.run_order or 0, j.job_id))]
         jobs = latest_jobs(self.warehouse.ledger().where(F.col("stage_id") == stage_id))
         rows = jobs.select("job_id", "run_order", "target", "part").collect()
         return [r["job_id"] for r in sorted(rows, key=lambda r: (r["run_order"] or 0, r["job_id"]))]

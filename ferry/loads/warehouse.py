@@ -35,16 +35,27 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._stored: DataFrame | None = None
         self._appended: list[tuple] = []
+        self._adoptable: dict[str, tuple[DataFrame, TableDecl | None]] = {}
+
+    def adopt_when_used(self, name: str, rows: DataFrame, decl: TableDecl | None = None) -> None:
+        """Adopt an existing target's rows the first time a load touches it."""
+        self._adoptable[name] = (rows, decl)
+
+    def _adopt(self, name: str) -> None:
+        pending = self._adoptable.pop(name, None)
+        if pending is not None and not path_exists(self.spark, self.target_path(name)):
+            self.import_table(name, *pending)
 
     # ---- targets -------------------------------------------------------
     def target_path(self, name: str) -> str:
         return f"{self.root}/targets/{name}"
 
     def has_target(self, name: str) -> bool:
+        self._adopt(name)
         return path_exists(self.spark, self.target_path(name))
 
     def target_names(self) -> list[str]:
-        return list_names(self.spark, f"{self.root}/targets")
+        return sorted(set(self._adoptable) | set(list_names(self.spark, f"{self.root}/targets")))
 
     def read_target(self, name: str, decl: TableDecl | T.StructType) -> DataFrame:
         """Target rows with the declared schema; an absent target is empty."""
@@ -56,6 +67,10 @@ class Warehouse:
 
     def write_load(self, name: str, rows: DataFrame, load_id: str, replace: bool) -> None:
         """Commit one batch; ``replace`` first drops every earlier load."""
+        if replace:
+            self._adoptable.pop(name, None)
+        else:
+            self._adopt(name)
         out = rows.withColumn(LOAD, F.lit(load_id))
         (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "static" if replace else "dynamic")
