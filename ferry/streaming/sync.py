@@ -21,16 +21,23 @@ from ferry.loads.warehouse import Warehouse
 from ferry.operators.columns import conform, target_columns
 from ferry.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, latest_jobs, transfer_report
 from ferry.operators.rows import filter_condition
+from ferry.sources.fs import is_dir
 from ferry.spec import TableDecl
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream of the files that land for it."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table read as a stream of the files that land for it.
+
+    ``<folder>/<name>.parquet`` may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_copy(spark: SparkSession, stream: DataFrame, warehouse: Warehouse, target: str,
