@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ferry.functions.identifiers import col
 
@@ -143,10 +142,35 @@ def next_batch(df: DataFrame, key: str, after: int | None, n: int | None) -> Dat
         if hi is None:
             return rows.limit(0).withColumn("position", F.lit(0))
         rows = rows.where(col(key) <= F.lit(hi))
-    # The batch is bounded by n plus the ties of its last key; numbering it in
-    # key order is a sort of that bounded set.
-    w = Window.orderBy(col(key))
-    return rows.withColumn("position", F.row_number().over(w))
+    return number_in_key_order(rows, key)
+
+
+def number_in_key_order(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Add ``position`` 1, 2, ... in key order without gathering rows in one task.
+
+    Rows are range-partitioned on the key plus a hash of the whole row, so
+    even one key held by a third of the rows spreads over many tasks (ties
+    may take their positions in any order). Each task numbers its sorted
+    rows; the driver collects only one count per partition to offset them.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tie = F.xxhash64(*[col(c) for c in df.columns])
+    ranged = (df.repartitionByRange(n, col(key), tie).sortWithinPartitions(col(key), tie)
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = ranged.checkpoint()
+    counts = {r["__pid"]: r["c"] for r in ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("c")).collect()}
+    offsets, run = {}, 0
+    for pid in sorted(counts):
+        offsets[pid] = run
+        run += counts[pid]
+    if not offsets:
+        return df.withColumn("position", F.lit(None).cast("bigint")).limit(0)
+    start = F.element_at(F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]),
+                         F.col("__pid"))
+    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
+    return ranged.withColumn("position", start + local + 1).drop("__pid", "__mid")
 
 
 def latest_row_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
