@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.identifiers import col
-from ferry.loads.warehouse import Warehouse
-from ferry.operators.checks import violation_counts, violation_flags
+from ferry.loads.warehouse import LOAD, Warehouse
+from ferry.operators.checks import flag_names, violation_flags
 from ferry.operators.columns import MissingColumns, conform, target_columns
 from ferry.operators.ledger import latest_jobs
 from ferry.operators.rows import filter_condition, next_batch_bound, part_of
@@ -46,6 +46,14 @@ class StageFailed(RuntimeError):
 
 
 OUTCOME_COLUMNS = ["target", "part", "state", "rows", "total", "lastseq"]
+PART = "__part"  # part number carried with the selected source rows
+KEEP = "__keep__"  # prefix conform gives to the columns it keeps
+
+
+def _lookup(values: dict, key_col):
+    """Literal map lookup: ``values[key_col]`` evaluated per row."""
+    return F.element_at(F.create_map(*[x for k, v in sorted(values.items()) for x in (F.lit(k), F.lit(v))]),
+                        key_col)
 
 
 @dataclass
@@ -219,64 +227,102 @@ class Transfer:
                 out[c.name] = rows.select(col(c.ref_column or c.name).alias(c.name))
         return out
 
-    # ---- one job --------------------------------------------------------
+    # ---- jobs -----------------------------------------------------------
     def copy_job(self, job_id: int) -> JobState:
         """Run (or continue) one job; raises CopyFailed after recording a failure."""
-        s = self._job_state(job_id)
-        if s.state == "completed" and s.pkey is None:
-            return s  # a finished keyless job is never loaded twice in a stage
+        return self.copy_jobs([job_id])[0]
+
+    def copy_jobs(self, job_ids: list[int]) -> list[JobState]:
+        """Run the jobs of one config row (the parts of one target) together.
+
+        The parts share every pass over the source: one grouped count, then per
+        batch round one grouped constraint check and one write whose partitions
+        are the parts' loads. A part whose batch breaks a constraint fails
+        alone; the others commit. Raises CopyFailed after recording failures.
+        """
+        states = [self._job_state(j) for j in job_ids]
+        if len({(s.stage_id, s.target, s.source, s.pkey, s.parts, s.mode, s.condition, s.batchsize)
+                for s in states}) > 1:
+            raise ValueError("jobs run together must share one stage and config row")
+        todo = [s for s in states if not (s.state == "completed" and s.pkey is None)]
+        if not todo:
+            return states  # a finished keyless job is never loaded twice in a stage
+        s0, key = todo[0], todo[0].pkey
         started = self.clock()
-        s.base_us = s.elapsed_us or 0
-        if s.ts is None:
-            s.ts = started
+        for s in todo:
+            s.base_us = s.elapsed_us or 0
+            if s.ts is None:
+                s.ts = started
         try:
-            self._refuse_replace_of_referenced(s)
-            src = self.sources.read(s.source)
-            decl = self.target_decl(s.target, src)
-            source_decl = self.catalog.get(s.source)
+            self._refuse_replace_of_referenced(s0)
+            src = self.sources.read(s0.source)
+            decl = self.target_decl(s0.target, src)
+            source_decl = self.catalog.get(s0.source)
             self._refuse_missing_declared(src, decl, source_decl)
-            selected = self._selected_rows(src, s)
-            mark = s.lastseq if s.pkey is not None else None
-            pending = self._count(selected, s, mark)
+            selected = self._selected_rows(src, s0)
+            pending = self._count_parts(selected, todo)
         except Exception as exc:
-            self._record(s, "failed", started, error=str(exc)[:2000])
-            raise CopyFailed(f"job {job_id} ({s.target} part {s.part}) failed: {exc}") from exc
-        s.total = s.rows + pending
-        self._record(s, "running", started)
-        try:
-            replaced = s.replaced or (s.mode == "replace" and self._replaced_in_stage(s.stage_id, s.target))
-            s.replaced = replaced
-            while True:
-                if s.pkey is not None:
-                    above = selected.where(col(s.pkey) > F.lit(s.lastseq))
-                else:
-                    above = selected
-                if s.pkey is not None and s.batchsize is not None:
-                    hi, _ = next_batch_bound(above, s.pkey, None, s.batchsize)
+            for s in todo:
+                self._record(s, "failed", started, error=str(exc)[:2000])
+            raise CopyFailed(f"{s0.target} parts {[s.part for s in todo]} failed: {exc}") from exc
+        if s0.mode == "replace" and self._replaced_in_stage(s0.stage_id, s0.target):
+            for s in todo:
+                s.replaced = True
+        live: dict[int, JobState] = {}
+        for s in todo:
+            s.total = s.rows + pending.get(s.part, 0)
+            self._record(s, "running", started)
+            live[s.part] = s
+        errors: list[str] = []
+        batched = key is not None and s0.batchsize is not None
+        while live:
+            rows = self._above_marks(selected, live, key)
+            if batched:
+                bounds = {}
+                for p, s in list(live.items()):
+                    hi, _ = next_batch_bound(rows.where(F.col(PART) == p), key, None, s0.batchsize)
                     if hi is None:
-                        break
-                    batch = above.where(col(s.pkey) <= F.lit(hi))
-                elif pending == 0:
+                        self._complete(s, decl, started, todo)
+                        del live[p]
+                    else:
+                        bounds[p] = int(hi)
+                if not bounds:
                     break
-                else:
-                    batch = above
-                written, top = self._load_batch(s, batch, decl, source_decl)
-                s.rows += written
-                if s.pkey is not None and top is not None:
-                    s.lastseq = max(s.lastseq, int(top))
-                if s.batchsize is None or s.pkey is None:
-                    break  # one pass: the completed row below records it
-                self._record(s, "running", started)
-            if s.mode == "replace" and not s.replaced:
-                self.warehouse.empty_target(s.target, decl)
-                s.replaced = True
-            self._record(s, "completed", started)
-            return s
-        except Exception as exc:
-            self._record(s, "failed", started, error=str(exc)[:2000])
-            if isinstance(exc, CopyFailed):
-                raise
-            raise CopyFailed(f"job {job_id} ({s.target} part {s.part}) failed: {exc}") from exc
+                rows = rows.where(col(key) <= _lookup(bounds, F.col(PART)))
+                writing = {p: live[p] for p in bounds}
+            else:
+                writing = {p: s for p, s in live.items() if pending.get(p, 0) > 0}
+                rows = rows.where(F.col(PART).isin(list(writing)))
+            if writing:
+                try:
+                    written, bad = self._commit(writing, rows, decl, source_decl, todo)
+                except Exception as exc:
+                    written, bad = {}, {p: str(exc) for p in writing}
+                for p, msg in bad.items():
+                    self._record(live.pop(p), "failed", started, error=msg[:2000])
+                    errors.append(msg)
+                for p, (n, top) in written.items():
+                    s = live[p]
+                    s.rows += n
+                    if key is not None and top is not None:
+                        s.lastseq = max(s.lastseq, int(top))
+                    if batched:
+                        self._record(s, "running", started)
+            if not batched:
+                break
+        for s in list(live.values()):
+            self._complete(s, decl, started, todo)
+        if errors:
+            raise CopyFailed(f"{s0.target}: {errors[0]}")
+        return states
+
+    def _complete(self, s: JobState, decl: TableDecl, started: dt.datetime, group: list[JobState]) -> None:
+        """Record a job completed; a replace that wrote nothing still empties the target."""
+        if s.mode == "replace" and not s.replaced:
+            self.warehouse.empty_target(s.target, decl)
+            for g in group:
+                g.replaced = True
+        self._record(s, "completed", started)
 
     def _refuse_replace_of_referenced(self, s: JobState) -> None:
         if s.mode == "replace":
@@ -296,44 +342,75 @@ class Transfer:
             raise MissingColumns(f"declared source columns missing from the extract: {missing}")
 
     def _selected_rows(self, src: DataFrame, s: JobState) -> DataFrame:
-        """Source rows of the job's part that pass its condition (source values)."""
+        """Source rows passing the condition (on source values), tagged with their part."""
         rows = filter_condition(src, s.condition)
-        if s.pkey is not None:
-            rows = rows.where(col(s.pkey).isNotNull())
-            if s.parts > 1:
-                rows = rows.where(part_of(s.pkey, s.parts) == F.lit(s.part))
-        return rows
-
-    def _count(self, selected: DataFrame, s: JobState, mark: int | None) -> int:
-        rows = selected if mark is None else selected.where(col(s.pkey) > F.lit(mark))
-        return int(rows.count())
-
-    def _load_batch(self, s: JobState, batch: DataFrame, decl: TableDecl,
-                    source_decl: TableDecl | None) -> tuple[int, int | None]:
-        """Check one batch against every declared constraint, then commit it."""
-        keep = (s.pkey,) if s.pkey is not None else ()
-        conformed = conform(self.spark, batch, decl, source_decl, allow_missing=True, keep=keep,
+        if s.pkey is None:
+            return rows.withColumn(PART, F.lit(0))
+        return rows.where(col(s.pkey).isNotNull()).withColumn(PART, part_of(s.pkey, s.parts))
+
+    def _above_marks(self, selected: DataFrame, live: dict[int, JobState], key: str | None) -> DataFrame:
+        """Rows of the live parts above each part's mark; the lowest mark is pushed down."""
+        rows = selected.where(F.col(PART).isin(list(live)))
+        if key is None:
+            return rows
+        marks = {p: s.lastseq for p, s in live.items()}
+        return rows.where(col(key) > F.lit(min(marks.values()))).where(col(key) > _lookup(marks, F.col(PART)))
+
+    def _count_parts(self, selected: DataFrame, todo: list[JobState]) -> dict[int, int]:
+        """Rows still to copy per part, in one grouped count."""
+        live = {s.part: s for s in todo}
+        rows = self._above_marks(selected, live, todo[0].pkey)
+        return {r[PART]: int(r["n"]) for r in rows.groupBy(PART).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def _commit(self, writing: dict[int, JobState], rows: DataFrame, decl: TableDecl,
+                source_decl: TableDecl | None, group: list[JobState]):
+        """Check a batch round against every declared constraint, then commit the clean parts.
+
+        Returns ({part: (rows written, largest key)}, {part: violation message}).
+        Violations are counted per part in one aggregation; the clean parts are
+        written in one job, each part to its own load partition.
+        """
+        s0 = next(iter(writing.values()))
+        key = s0.pkey
+        keep = (key, PART) if key is not None else (PART,)
+        conformed = conform(self.spark, rows, decl, source_decl, allow_missing=True, keep=keep,
                             use_comments=self.use_comments)
-        key = decl.key_columns[0] if decl.key_columns else None
+        kpart = col(KEEP + PART)
+        target_key = decl.key_columns[0] if decl.key_columns else None
         existing = None
-        if key is not None and (s.mode == "append" or s.replaced) and self.warehouse.has_target(s.target):
-            existing = self.warehouse.read_target(s.target, decl)
-        flagged = violation_flags(conformed, decl, key, existing, self.parents(decl))
-        counts = {k: v for k, v in violation_counts(flagged).items() if v}
-        if counts:
-            raise CopyFailed(f"{s.target} part {s.part}: rows break constraints {counts}")
-        obs = Observation(f"load_{s.job_id}_{s.batch + 1}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if s.pkey is not None:
-            metrics.append(F.max(col("__keep__" + s.pkey)).alias("top"))
-        payload = conformed.observe(obs, *metrics).select(*[col(c) for c in target_columns(conformed)])
-        s.batch += 1
-        replace = s.mode == "replace" and not s.replaced
-        self.warehouse.write_load(s.target, payload, f"{s.stage_id}-{s.job_id}-{s.batch}", replace)
+        if target_key is not None and (s0.mode == "append" or s0.replaced) and self.warehouse.has_target(s0.target):
+            existing = self.warehouse.read_target(s0.target, decl)
+        flagged = violation_flags(conformed, decl, target_key, existing, self.parents(decl))
+        names = flag_names(flagged)
+        bad: dict[int, str] = {}
+        if names:
+            for r in flagged.groupBy(kpart.alias("p")).agg(
+                    *[F.count_if(col(n)).alias(n) for n in names]).collect():
+                found = {n: int(r[n]) for n in names if r[n]}
+                if found:
+                    bad[r["p"]] = f"{s0.target} part {r['p']}: rows break constraints {found}"
+        good = sorted(p for p in writing if p not in bad)
+        if not good:
+            return {}, bad
+        loads = {p: f"{writing[p].stage_id}-{writing[p].job_id}-{writing[p].batch + 1}" for p in good}
+        obs = Observation(f"load_{s0.stage_id}_{s0.target}_{'_'.join(loads[p] for p in good)}")
+        metrics = []
+        for p in good:
+            metrics.append(F.count_if(kpart == p).alias(f"n{p}"))
+            if key is not None:
+                metrics.append(F.max(F.when(kpart == p, col(KEEP + key))).alias(f"t{p}"))
+        payload = (conformed.where(kpart.isin(good)).observe(obs, *metrics)
+                   .select(*[col(c) for c in target_columns(conformed)],
+                           _lookup(loads, kpart).alias(LOAD)))
+        replace = s0.mode == "replace" and not s0.replaced
+        self.warehouse.write_loads(s0.target, payload, replace)
         if replace:
-            s.replaced = True
+            for g in group:
+                g.replaced = True
         got = obs.get
-        return int(got.get("rows") or 0), got.get("top")
+        for p in good:
+            writing[p].batch += 1
+        return {p: (int(got.get(f"n{p}") or 0), got.get(f"t{p}")) for p in good}, bad
 
     # ---- stages ---------------------------------------------------------
     def stage_jobs(self, stage_id: int) -> list[int]:
@@ -354,11 +431,9 @@ class Transfer:
     def run_jobs(self, stage_id: int, skip_completed: bool = False) -> DataFrame:
         """Run the stage's jobs in run order; a failed job does not stop the others."""
         first: BaseException | None = None
-        for job_id in self.stage_jobs(stage_id):
-            if skip_completed and self._job_state(job_id).state == "completed":
-                continue
+        for group in self._groups(self.stage_jobs(stage_id), skip_completed):
             try:
-                self.copy_job(job_id)
+                self.copy_jobs(group)
             except CopyFailed as exc:
                 first = first or exc
         out = self.outcomes(stage_id)
@@ -366,6 +441,23 @@ class Transfer:
             raise StageFailed(f"stage {stage_id}: {first}", out, first)
         return out
 
+    def _groups(self, job_ids: list[int], skip_completed: bool) -> list[list[int]]:
+        """Consecutive jobs of one config row, which run as one group."""
+        groups: list[list[int]] = []
+        last = None
+        for job_id in job_ids:
+            s = self._job_state(job_id)
+            if skip_completed and s.state == "completed":
+                last = None
+                continue
+            row = (s.stage_id, s.target, s.source, s.pkey, s.parts, s.mode, s.condition, s.batchsize)
+            if row == last:
+                groups[-1].append(job_id)
+            else:
+                groups.append([job_id])
+            last = row
+        return groups
+
     def run_stage(self, config: DataFrame | list[ConfigRow], targets: list[str] | None = None) -> DataFrame:
         """Plan a new stage and run every job; raises StageFailed after all ran."""
         stage_id, _ = self.plan_stage(config, targets)

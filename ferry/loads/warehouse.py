@@ -76,6 +76,16 @@ class Warehouse:
          .option("partitionOverwriteMode", "static" if replace else "dynamic")
          .partitionBy(LOAD).parquet(self.target_path(name)))
 
+    def write_loads(self, name: str, rows: DataFrame, replace: bool) -> None:
+        """Commit rows that carry their own ``_load`` value (several loads in one job)."""
+        if replace:
+            self._adoptable.pop(name, None)
+        else:
+            self._adopt(name)
+        (rows.write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if replace else "dynamic")
+         .partitionBy(LOAD).parquet(self.target_path(name)))
+
     def empty_target(self, name: str, decl: TableDecl) -> None:
         """Replace a target by no rows (a replace whose source selects nothing)."""
         empty = self.spark.createDataFrame([], decl.schema)

@@ -209,11 +209,11 @@ def test_failed_batch_then_resume_equals_clean_run(spark, folder):
     class Flaky(Transfer):
         calls = 0
 
-        def _load_batch(self, st, b, d, sd):
+        def _commit(self, writing, rows, d, sd, group):
             Flaky.calls += 1
             if Flaky.calls == 2:
                 raise CopyFailed("injected failure")
-            return super()._load_batch(st, b, d, sd)
+            return super()._commit(writing, rows, d, sd, group)
 
     flaky = Flaky(spark, tr.sources, tr.warehouse, tr.catalog)
     stage, _ = flaky.plan_stage([row("s", "t", "id", trunc=False, batch=100)])
