@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ferry.loads.transfer import Transfer
 from ferry.loads.warehouse import Warehouse
 from ferry.session import new_work_dir
-from ferry.sources.fs import path_exists
 from ferry.sources.tables import TableFolder
 from ferry.spec import Catalog
 
@@ -67,6 +66,6 @@ def open_transfer(spark: SparkSession, tables_dir: str, work_dir: str | None = N
         for decl in tables.catalog.tables():
             if not decl.name.lower().startswith("src_") and tables.folder.exists(decl.name):
                 wh.adopt_when_used(decl.name, tables.read(decl.name), decl)
-    if with_history and tables.folder.exists(LEDGER) and not path_exists(spark, wh.ledger_path):
-        wh.import_ledger(tables.ledger)
+    if with_history and tables.folder.exists(LEDGER) and not wh.has_ledger():
+        wh.link_ledger_history(tables.folder.path(LEDGER))
     return tables, Transfer(spark, tables.folder, wh, tables.catalog)

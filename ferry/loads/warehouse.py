@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ferry.functions.identifiers import col
 from ferry.operators.ledger import FULL_LEDGER_SCHEMA
-from ferry.sources.fs import list_names, path_exists, write_text
+from ferry.sources.fs import list_names, path_exists, read_text, write_text
 from ferry.spec import TableDecl
 
 LOAD = "_load"
@@ -119,6 +119,10 @@ class Warehouse:
         """
         if self._stored is None:
             parts = []
+            link = f"{self.ledger_path}/history-link.json"
+            if path_exists(self.spark, link):
+                linked = json.loads(read_text(self.spark, link))["path"]
+                parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA).parquet(linked))
             if path_exists(self.spark, f"{self.ledger_path}/history"):
                 parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA).parquet(f"{self.ledger_path}/history"))
             if path_exists(self.spark, f"{self.ledger_path}/changes"):
@@ -149,6 +153,17 @@ class Warehouse:
         if self._stored is not None:
             self._appended.extend(data)
 
+    def link_ledger_history(self, path: str) -> None:
+        """Continue a Parquet ledger kept at ``path`` without copying it.
+
+        The linked rows are read, never written: new changes land here.
+        """
+        write_text(self.spark, f"{self.ledger_path}/history-link.json", json.dumps({"path": path}) + "\n")
+        self._stored, self._appended = None, []
+
+    def has_ledger(self) -> bool:
+        return path_exists(self.spark, self.ledger_path)
+
     def import_ledger(self, history: DataFrame) -> None:
         """Continue a ledger kept elsewhere: its rows become this ledger's history."""
         have = set(history.columns)

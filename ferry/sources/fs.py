@@ -42,3 +42,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Whole content of a small file, read through Hadoop without a Spark job."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
