@@ -295,7 +295,8 @@ class Transfer:
                 rows = rows.where(F.col(PART).isin(list(writing)))
             if writing:
                 try:
-                    written, bad = self._commit(writing, rows, decl, source_decl, todo)
+                    written, bad = self._commit(writing, rows, decl, source_decl, todo,
+                                                bounds if batched else None)
                 except Exception as exc:
                     written, bad = {}, {p: str(exc) for p in writing}
                 for p, msg in bad.items():
@@ -363,7 +364,7 @@ class Transfer:
         return {r[PART]: int(r["n"]) for r in rows.groupBy(PART).agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def _commit(self, writing: dict[int, JobState], rows: DataFrame, decl: TableDecl,
-                source_decl: TableDecl | None, group: list[JobState]):
+                source_decl: TableDecl | None, group: list[JobState], bounds: dict[int, int] | None = None):
         """Check a batch round against every declared constraint, then commit the clean parts.
 
         Returns ({part: (rows written, largest key)}, {part: violation message}).
@@ -380,6 +381,12 @@ class Transfer:
         existing = None
         if target_key is not None and (s0.mode == "append" or s0.replaced) and self.warehouse.has_target(s0.target):
             existing = self.warehouse.read_target(s0.target, decl)
+            if target_key == key:
+                # Only target keys inside this round's range can collide; the
+                # range filter lets Parquet statistics skip the other loads.
+                existing = existing.where(col(key) > F.lit(min(s.lastseq for s in writing.values())))
+                if bounds:
+                    existing = existing.where(col(key) <= F.lit(max(bounds.values())))
         flagged = violation_flags(conformed, decl, target_key, existing, self.parents(decl))
         names = flag_names(flagged)
         bad: dict[int, str] = {}

@@ -209,11 +209,11 @@ def test_failed_batch_then_resume_equals_clean_run(spark, folder):
     class Flaky(Transfer):
         calls = 0
 
-        def _commit(self, writing, rows, d, sd, group):
+        def _commit(self, writing, rows, d, sd, group, bounds=None):
             Flaky.calls += 1
             if Flaky.calls == 2:
                 raise CopyFailed("injected failure")
-            return super()._commit(writing, rows, d, sd, group)
+            return super()._commit(writing, rows, d, sd, group, bounds)
 
     flaky = Flaky(spark, tr.sources, tr.warehouse, tr.catalog)
     stage, _ = flaky.plan_stage([row("s", "t", "id", trunc=False, batch=100)])
@@ -237,3 +237,19 @@ def test_replayed_load_replaces_instead_of_adding(spark, folder):
     assert wh.read_target("t", rows.schema).count() == 10
     wh.write_load("t", rows.limit(2), "2-1-1", replace=True)
     assert wh.read_target("t", rows.schema).count() == 2
+
+
+@pytest.mark.parametrize("batch", [None, 4])
+def test_key_already_in_target_fails_the_batch(spark, folder, batch):
+    src = spark.range(1, 11).select(F.col("id").alias("id"))
+    s = decl("s", ("id", "BIGINT", {"key": True}))
+    t = decl("t", ("id", "BIGINT", {"key": True}))
+    tr = setup(spark, folder, {"s": src}, [s, t])
+    tr.warehouse.import_table("t", spark.createDataFrame([(6,)], "id BIGINT"), t)
+    stage = run(tr, [row("s", "t", "id", trunc=False, batch=batch)])
+    o = outcomes(tr, stage)[("t", 0)]
+    assert o["state"] == "failed"
+    # Batches below the clash commit; the batch holding key 6 writes nothing.
+    assert o["rows"] == (0 if batch is None else 4)
+    assert sorted(r.id for r in tr.warehouse.read_target("t", t).collect()) == (
+        [6] if batch is None else [1, 2, 3, 4, 6])
