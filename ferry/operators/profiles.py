@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ferry.functions.identifiers import col
-from ferry.operators.columns import CONV, conform, templates_of
+from ferry.operators.columns import CONV, LONG, conform, templates_of
 from ferry.operators.rows import filter_condition, marks_column, part_of
 from ferry.plans.config import read_config
 from ferry.sources.tables import TableFolder
@@ -193,8 +193,9 @@ def reconcile_rows(spark: SparkSession, src: DataFrame, dst: DataFrame, target,
     diffs = []
     for c in other:
         differs = ~col(c).eqNullSafe(col("__t_" + c))
-        if CONV + c in cols:
-            differs = differs | col(CONV + c)
+        for flag in (CONV + c, LONG + c):
+            if flag in cols:
+                differs = differs | col(flag)
         diffs.append(F.when(differs, F.lit(c)))
     names = F.array_sort(F.array_compact(F.array(*diffs)))
     return joined.select(key, names.alias("columns")).where(F.size("columns") > 0)
