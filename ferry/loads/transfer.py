@@ -19,7 +19,7 @@ from ferry.functions.identifiers import col
 from ferry.loads.warehouse import LOAD, Warehouse
 from ferry.operators.checks import flag_names, violation_flags
 from ferry.operators.columns import MissingColumns, conform, target_columns
-from ferry.operators.ledger import latest_jobs
+from ferry.operators.ledger import latest_jobs, ledger_consistency
 from ferry.operators.rows import filter_condition, next_batch_bound, part_of
 from ferry.plans.config import ConfigRow, read_config
 from ferry.plans.stage import plan_frame, plan_jobs
@@ -435,10 +435,11 @@ class Transfer:
         return jobs.select("job_id", "target", "part", "state", "rows", "total",
                            F.when(F.col("pkey").isNotNull(), F.col("lastseq")).alias("lastseq"))
 
-    def run_jobs(self, stage_id: int, skip_completed: bool = False) -> DataFrame:
+    def run_jobs(self, stage_id: int, skip_completed: bool = False, skip: set[int] | None = None) -> DataFrame:
         """Run the stage's jobs in run order; a failed job does not stop the others."""
         first: BaseException | None = None
-        for group in self._groups(self.stage_jobs(stage_id), skip_completed):
+        ids = [j for j in self.stage_jobs(stage_id) if j not in (skip or set())]
+        for group in self._groups(ids, skip_completed):
             try:
                 self.copy_jobs(group)
             except CopyFailed as exc:
@@ -470,6 +471,59 @@ class Transfer:
         stage_id, _ = self.plan_stage(config, targets)
         return self.run_jobs(stage_id)
 
-    def resume_stage(self, stage_id: int) -> DataFrame:
-        """Continue every unfinished job of a stage from its recorded mark."""
-        return self.run_jobs(stage_id, skip_completed=True)
+    def resume_stage(self, stage_id: int, verify: bool = True) -> DataFrame:
+        """Continue every unfinished job of a stage from its recorded mark.
+
+        With ``verify``, a job is not resumed while its ledger history breaks the
+        ledger's rules, nor while its keyed target holds rows above the recorded
+        marks that no load of this stage (which a replay replaces) explains.
+        Blocked jobs are recorded failed with the reason; the others resume,
+        and StageFailed is raised at the end.
+        """
+        blocked = self.verify_resume(stage_id) if verify else {}
+        started = self.clock()
+        for job_id, reason in blocked.items():
+            st = self._job_state(job_id)
+            if st.state != "completed":
+                st.base_us = st.elapsed_us or 0
+                self._record(st, "failed", started, error=reason)
+        first: BaseException | None = CopyFailed(next(iter(blocked.values()))) if blocked else None
+        try:
+            out = self.run_jobs(stage_id, skip_completed=True, skip=set(blocked))
+        except StageFailed as exc:
+            first = first or exc.first
+            out = exc.outcomes
+        if first is not None:
+            raise StageFailed(f"stage {stage_id}: {first}", out, first)
+        return out
+
+    def verify_resume(self, stage_id: int) -> dict[int, str]:
+        """Jobs of the stage that must not resume, with the reason for each."""
+        ledger = self.warehouse.ledger()
+        stage_jobs = ledger.where(F.col("stage_id") == stage_id).select("job_id").distinct()
+        blocked: dict[int, str] = {}
+        for r in ledger_consistency(ledger.join(stage_jobs, "job_id", "left_semi")).collect():
+            blocked.setdefault(r["job_id"], f"ledger rule broken: {r['problem']} at seq {r['first_seq']}")
+        keyed: dict[str, list[JobState]] = {}
+        for job_id in self.stage_jobs(stage_id):
+            st = self._job_state(job_id)
+            if st.pkey is not None:
+                keyed.setdefault(st.target, []).append(st)
+        for target, states in keyed.items():
+            st = states[0]
+            decl = self.catalog.get(target)
+            if decl is None or decl.column(st.pkey) is None or not self.warehouse.has_target(target):
+                continue
+            marks = {r["part"]: int(r["m"]) for r in ledger.where(F.col("target") == target)
+                     .groupBy("part").agg(F.max("lastseq").alias("m")).collect()}
+            if not marks:
+                continue
+            rows = self.warehouse.read_target(target, decl, with_load=True)
+            tagged = rows.where(col(st.pkey).isNotNull()).withColumn(PART, part_of(st.pkey, st.parts))
+            mark = F.coalesce(_lookup(marks, F.col(PART)), F.lit(0))
+            stray = (tagged.where((col(st.pkey) > mark) & ~F.col(LOAD).startswith(f"{stage_id}-"))
+                     .limit(1).count())
+            if stray:
+                for s_ in states:
+                    blocked.setdefault(s_.job_id, f"{target} holds rows above its recorded marks")
+        return blocked

@@ -57,13 +57,17 @@ class Warehouse:
     def target_names(self) -> list[str]:
         return sorted(set(self._adoptable) | set(list_names(self.spark, f"{self.root}/targets")))
 
-    def read_target(self, name: str, decl: TableDecl | T.StructType) -> DataFrame:
-        """Target rows with the declared schema; an absent target is empty."""
+    def read_target(self, name: str, decl: TableDecl | T.StructType, with_load: bool = False) -> DataFrame:
+        """Target rows with the declared schema; an absent target is empty.
+
+        ``with_load`` keeps the ``_load`` column naming the batch each row came in.
+        """
         schema = decl.schema if isinstance(decl, TableDecl) else decl
-        if not self.has_target(name):
-            return self.spark.createDataFrame([], schema)
         full = T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
-        return self.spark.read.schema(full).parquet(self.target_path(name)).drop(LOAD)
+        if not self.has_target(name):
+            return self.spark.createDataFrame([], full if with_load else schema)
+        rows = self.spark.read.schema(full).parquet(self.target_path(name))
+        return rows if with_load else rows.drop(LOAD)
 
     def write_load(self, name: str, rows: DataFrame, load_id: str, replace: bool) -> None:
         """Commit one batch; ``replace`` first drops every earlier load."""

@@ -253,3 +253,21 @@ def test_key_already_in_target_fails_the_batch(spark, folder, batch):
     assert o["rows"] == (0 if batch is None else 4)
     assert sorted(r.id for r in tr.warehouse.read_target("t", t).collect()) == (
         [6] if batch is None else [1, 2, 3, 4, 6])
+
+
+def test_resume_refused_while_rows_sit_above_the_marks(spark, folder):
+    src = spark.range(1, 21).select(F.col("id").alias("id"))
+    s = decl("s", ("id", "BIGINT", {"key": True}))
+    t = decl("t", ("id", "BIGINT", {"key": True}))
+    tr = setup(spark, folder, {"s": src}, [s, t])
+    stage, _ = tr.plan_stage([row("s", "t", "id", trunc=False, batch=5)])
+    tr.copy_job(tr.stage_jobs(stage)[0])
+    assert tr.verify_resume(stage) == {}
+    # Rows land outside any recorded load, as an interrupted foreign writer would leave them.
+    tr.warehouse.write_load("t", spark.createDataFrame([(99,)], "id BIGINT"), "elsewhere", replace=False)
+    again = Transfer(spark, tr.sources, Warehouse(spark, tr.warehouse.root), tr.catalog)
+    with pytest.raises(StageFailed):
+        again.resume_stage(stage)
+    # The finished job is left alone and nothing more lands.
+    assert outcomes(again, stage)[("t", 0)]["state"] == "completed"
+    assert again.warehouse.read_target("t", t).count() == 21
