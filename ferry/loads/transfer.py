@@ -20,7 +20,7 @@ from ferry.loads.warehouse import LOAD, Warehouse
 from ferry.operators.checks import flag_names, violation_flags
 from ferry.operators.columns import MissingColumns, conform, target_columns
 from ferry.operators.ledger import latest_jobs, ledger_consistency
-from ferry.operators.rows import filter_condition, next_batch_bound, part_of
+from ferry.operators.rows import filter_condition, next_batch_bounds, part_of
 from ferry.plans.config import ConfigRow, read_config
 from ferry.plans.stage import plan_frame, plan_jobs
 from ferry.sources.fs import path_exists, write_text
@@ -45,7 +45,6 @@ class StageFailed(RuntimeError):
         self.first = first
 
 
-OUTCOME_COLUMNS = ["target", "part", "state", "rows", "total", "lastseq"]
 PART = "__part"  # part number carried with the selected source rows
 KEEP = "__keep__"  # prefix conform gives to the columns it keeps
 
@@ -279,8 +278,9 @@ class Transfer:
             rows = self._above_marks(selected, live, key)
             if batched:
                 bounds = {}
+                found = next_batch_bounds(rows, key, PART, sorted(live), s0.batchsize)
                 for p, s in list(live.items()):
-                    hi, _ = next_batch_bound(rows.where(F.col(PART) == p), key, None, s0.batchsize)
+                    hi, _ = found.get(p, (None, 0))
                     if hi is None:
                         self._complete(s, decl, started, todo)
                         del live[p]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions.identifiers import col
-from ferry.operators.rows import filter_after_key, filter_condition, next_batch_bound
+from ferry.operators.rows import filter_after_key, filter_condition, next_batch_bounds
 
 
 def qualifying(df: DataFrame, key: str, parts: int, condition: str | None,
@@ -26,21 +26,30 @@ def qualifying(df: DataFrame, key: str, parts: int, condition: str | None,
 
 def batch_bounds(rows: DataFrame, key: str, parts: int, size: int,
                  marks: dict[int, int | None]) -> dict[int, list[int]]:
-    """Last key of every batch, per part."""
+    """Last key of every batch, per part; one top-n action per batch round covers all parts."""
     keys = rows.select(col(key).alias("k"), "part")
-    out: dict[int, list[int]] = {}
-    for p in range(parts):
-        part_keys = keys.where(F.col("part") == p)
-        after, bounds = marks.get(p), []
-        while True:
-            hi, n = next_batch_bound(part_keys, "k", after, size)
+    after = dict(marks)
+    out: dict[int, list[int]] = {p: [] for p in range(parts)}
+    live = list(range(parts))
+    while live:
+        above = keys.where(F.col("part").isin(live))
+        known = {p: after[p] for p in live if after.get(p) is not None}
+        if known:
+            mark = F.element_at(
+                F.create_map(*[x for p, m in sorted(known.items()) for x in (F.lit(p), F.lit(m))]),
+                F.col("part"))
+            above = above.where((F.col("k") > mark) | ~F.col("part").isin(list(known)))
+        found = next_batch_bounds(above, "k", "part", live, size)
+        nxt = []
+        for p in live:
+            hi, n = found.get(p, (None, 0))
             if hi is None:
-                break
-            bounds.append(int(hi))
-            after = hi
-            if n < size:
-                break
-        out[p] = bounds
+                continue
+            out[p].append(int(hi))
+            after[p] = int(hi)
+            if n >= size:
+                nxt.append(p)
+        live = nxt
     return out
 
 

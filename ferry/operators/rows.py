@@ -128,6 +128,24 @@ def next_batch_bound(df: DataFrame, key: str, after: int | None, n: int | None)
     return r["hi"], r["n"]
 
 
+def next_batch_bounds(df: DataFrame, key: str, part_col: str, parts: list[int],
+                      n: int) -> dict[int, tuple[int | None, int]]:
+    """next_batch_bound for several parts at once, in one Spark action.
+
+    Each part is its own top-n branch of a union, so every task still keeps
+    only ``n`` keys per part; only one job is scheduled for all parts.
+    """
+    branches = [df.where(F.col(part_col) == F.lit(p)).select(col(key).alias("k")).orderBy("k").limit(n)
+                .agg(F.max("k").alias("hi"), F.count(F.lit(1)).alias("n")).withColumn("p", F.lit(p))
+                for p in parts]
+    if not branches:
+        return {}
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return {r["p"]: (r["hi"], r["n"]) for r in out.collect()}
+
+
 def next_batch(df: DataFrame, key: str, after: int | None, n: int | None) -> DataFrame:
     """The ``n`` smallest keys above ``after`` in key order, plus the ties of the last.
 
