@@ -16,17 +16,19 @@ from ferry.session import shared_root
 CHUNK_BYTES = 2_000_000
 
 
-def add_columns(df: DataFrame, schema: str, worker: Callable[[], Callable[[list], list]],
-                text: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def add_columns(df: DataFrame, schema: str, worker: Callable[[], Callable[..., list]],
+                text: str = "text", use: tuple[str, ...] = (),
+                chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``df`` with columns computed from whole texts in Arrow batches.
 
     ``worker`` runs once per task and returns a function from a list of texts (bytes in
     UTF-8, or None) to one list per column of ``schema``. A new column replaces an input
-    column of the same name, whatever its case.
+    column of the same name, whatever its case. The function also gets the columns ``use`` as
+    lists, and the result drops them.
     """
     new = T.StructType.fromDDL(schema).fields
     names = {f.name.lower() for f in new}
-    kept = [f for f in df.schema.fields if f.name.lower() not in names]
+    kept = [f for f in df.schema.fields if f.name.lower() not in names and f.name not in use]
     spare = "_text_to_read"
     types = [to_arrow_type(f.dataType) for f in new]
 
@@ -35,14 +37,15 @@ def add_columns(df: DataFrame, schema: str, worker: Callable[[], Callable[[list]
         for batch in batches:
             for part in _slices(batch, spare, chunk_bytes):
                 texts = part.column(spare).to_pylist()
+                others = [part.column(c).to_pylist() for c in use]
                 columns = [c if isinstance(c, pa.Array) else pa.array(c, t)
-                           for c, t in zip(compute(texts), types, strict=True)]
+                           for c, t in zip(compute(texts, *others), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(i) for i in range(len(kept))), *columns],
                     names=[*(f.name for f in kept), *(f.name for f in new)])
 
     source = df.select(*(F.col(f"`{f.name}`") for f in kept),
-                       F.col(text).cast("string").cast("binary").alias(spare))
+                       F.col(text).cast("string").cast("binary").alias(spare), *use)
     return source.mapInArrow(run, T.StructType([*kept, *new]))
 
 
@@ -68,7 +71,8 @@ def bounded_sample(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> Da
 
     The same rows are chosen on every run. Values with fewer rows are kept whole.
     """
-    counts = df.groupBy(by).agg((F.lit(float(rows)) / F.count("*")).alias("_share"))
+    # These are the classes of a model that holds weights for each of them, so they are few.
+    counts = F.broadcast(df.groupBy(by).agg((F.lit(float(rows)) / F.count("*")).alias("_share")))
     spread = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     return df.join(counts, by).where(spread < F.col("_share")).drop("_share")
 
