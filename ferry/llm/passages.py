@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ferry.llm.texts import add_columns
+from ferry.llm.texts import add_columns, durable
 
 WINDOW = 35
 #: Words in the sequences among which a window's anchor is chosen.
@@ -80,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
 
     places = add_columns(texts, "anchors array<long>", find_anchors).select(
         "doc_id", F.explode("anchors").alias("anchor"))
-    twice = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that the join below shuffles both sides and Spark can split a very common anchor.
+    twice = durable(places.groupBy("anchor").count().where("count > 1").select("anchor"))
     suspects = places.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
     def hash_windows():
