@@ -1,8 +1,8 @@
 """I-Match fingerprints: hashes of a document's telling terms.
 
 Terms in a band of inverse document frequencies form the lexicon: rarer ones are noise, more common
-ones say nothing. Random subsets of the lexicon, from an eighth of it to a very small part, each
-give one hash of the document's sorted distinct terms in that subset. An edit changes only the
+ones say nothing. Random subsets of the lexicon, from a twelfth of it to a very small part, each
+give one hash of the document's distinct terms in that subset. An edit changes only the
 subsets that hold an added or removed term, so the share of equal hashes tells how alike two
 documents are, short ones by the large subsets and long ones by the small.
 """
@@ -20,14 +20,14 @@ from ferry.llm.texts import durable
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.2
 #: Subsets at each rate, and the rates: parts of the lexicon in one subset.
 SUBSETS = 10
-RATES = (1 / 8, 1 / 32, 1 / 128, 1 / 512)
+RATES = (1 / 12, 1 / 48, 1 / 192)
 #: Ids in one step of the search for each document's successor.
 ID_BLOCK = 100_000
 
 
 def distinct_terms(text: str) -> Column:
-    """Distinct runs of letters and digits in lower case."""
-    return F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"))
+    """Distinct runs of letters, digits and all characters beyond ASCII, in lower case."""
+    return F.array_distinct(F.split(F.lower(F.col(text)), r"[\x00-/:-`{-\x7F]+"))
 
 
 def lexicon(texts: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> DataFrame:
@@ -49,12 +49,14 @@ def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFra
     ``prints`` has a hash for each subset of the lexicon ``terms``, 0 where the text has no term.
     A text without any term in the lexicon has one hash, of itself. ``keys`` tell the texts apart.
     """
-    each = texts.select(*keys, F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
-                        F.explode(distinct_terms("text")).alias("term"))
+    # Digests come first: beside explode they would be computed again for every term.
+    whole = texts.withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256))
     keys = [*keys, "text_sha256"]
+    each = whole.select(*keys, F.explode(distinct_terms("text")).alias("term"))
     # The lexicon's size is bounded by the least share of documents, not by their number.
     met = each.join(F.broadcast(terms), "term", "left")
-    hashes = met.groupBy(*keys, "subset").agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    # Terms are distinct, so the exclusive or of their hashes names their sorted list in any order.
+    hashes = met.groupBy(*keys, "subset").agg(F.bit_xor("code").alias("codes"))
     short = lambda value: F.shiftright(value, 32).cast("int")
     found = hashes.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.when(
         F.col("subset").isNotNull(), F.struct("subset", short(F.xxhash64("codes")))))).alias("found"))
