@@ -95,13 +95,13 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the next document, by descending doc_id. Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next (the likeness to the edited text and to the next
     document, 0 to 1). Null texts count as empty. Rows with equal doc_id count as one document with
-    the greatest of their texts; rows without a doc_id are left out. Other columns aren't read.
+    the longest of their texts; rows without a doc_id are left out. Other columns aren't read.
     """
-    texts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.coalesce(F.max(F.col("text").cast("string")), F.lit("")).alias("text"))
-    plain = docs.where("doc_id IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"))
+    plain = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.length("text").cast("long")
+    texts = plain.groupBy("doc_id").agg(F.max(F.struct(size, "text"))["text"].alias("text"))
     terms = durable(lexicon(plain))
-    order = durable(successors(texts.select("doc_id", F.length("text").cast("long").alias("n_chars"))))
+    order = durable(successors(plain.groupBy("doc_id").agg(F.max(size).alias("n_chars"))))
 
     third = F.floor(F.col("n_chars") / 3).cast("int")
     heads = order.withColumnsRenamed({"doc_id": "edited_id", "next_id": "doc_id"}).join(
