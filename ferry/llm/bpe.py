@@ -23,9 +23,9 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Distinct runs of text that a task remembers before it starts afresh.
-MEMORY = 400_000
+MEMORY = 150_000
 #: Bytes of text encoded at once: more share the work for each rank.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 3_000_000
 
 
 class Vocabulary:
@@ -194,7 +194,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, digests: bool = False
                         [sha256(ids.encode()).hexdigest() for ids, _, _ in found],
                         [sha256(text.encode()).hexdigest() for _, _, text in found]]
             return [[n for _, n, _ in found],
-                    [[int(i) for i in ids.split(",")] if ids else [] for ids, _, _ in found],
+                    [np.fromstring(ids, np.int32, sep=",") for ids, _, _ in found],
                     [text for _, _, text in found]]
 
         return compute
