@@ -40,7 +40,7 @@ NOTICES = {
     "cc0": "dedicated to the public domain under cc0 1 0 universal",
 }
 #: Share of a notice's word pairs that a passage must hold.
-LEAST_SHARE = 0.8
+LEAST_SHARE = 0.85
 #: Diagonals at most this far apart may belong to one passage.
 DRIFT = 3
 #: Bytes that separate words: all ASCII but digits and letters.
