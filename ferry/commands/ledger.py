@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferry.commands.context import Tables
 from ferry.operators import ledger as L
+from ferry.operators import recovery
 
 
 def transfer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +66,20 @@ def config_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_batch_size(spark: SparkSession, tables_dir: str, target_seconds: float = 60.0) -> DataFrame:
     t = Tables(spark, tables_dir)
     return L.tune_batch_size(t.ledger, t.config, target_seconds)
+
+
+def warehouse_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads found under the targets against the ledger: orphan, missing and incomplete ones."""
+    tables = Tables(spark, tables_dir)
+    return recovery.warehouse_loads(tables.read("load_files"), tables.ledger)
+
+
+def recover_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each job damaged by a crash resumes, and the files to drop before."""
+    tables = Tables(spark, tables_dir)
+    return recovery.recover_jobs(tables.read("load_files"), tables.ledger)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused rows per target, reason and offending value."""
+    return recovery.quarantine_summary(Tables(spark, tables_dir).read("refused_rows"))
