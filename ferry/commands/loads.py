@@ -127,8 +127,10 @@ def load_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = No
 def incremental_stage(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """New stage for keyed append targets: start mark, pending rows, next mark."""
     tables, transfer = open_transfer(spark, tables_dir, work_dir)
-    rows = [r for r in read_config(tables.config) if r.mode == "append" and r.pkey is not None]
-    jobs = plan_jobs(spark, rows, tables.catalog, transfer.warehouse.ledger())
+    # The whole config is planned, so that an append target that another row replaces is refused.
+    every = plan_jobs(spark, read_config(tables.config), tables.catalog, transfer.warehouse.ledger())
+    jobs = [j for j in every if j.row.mode == "append" and j.row.pkey is not None]
+    rows = list(dict.fromkeys(j.row for j in jobs))
     frames = []
     for r in sorted({j.row for j in jobs}, key=lambda r: r.target):
         marks = {j.part: j.start_after for j in jobs if j.row == r}

@@ -7,5 +7,5 @@ s AS (SELECT DISTINCT ON (target) target, stage_id, stage_ts FROM l ORDER BY tar
 o AS (SELECT l.* FROM l JOIN s ON l.target = s.target AND l.stage_id = s.stage_id AND l.stage_ts = s.stage_ts
       WHERE l.state IN ('pending', 'running') AND l.total IS NOT NULL)
 SELECT o.job_id, o.target, o.part, greatest(o.total - o.rows, 0) AS remaining_rows,
-       greatest(g.spr * greatest(o.total - o.rows, 0), 0.0) AS predicted_s
+       CASE WHEN g.spr IS NOT NULL THEN greatest(g.spr * greatest(o.total - o.rows, 0), 0.0) END AS predicted_s
 FROM o LEFT JOIN g USING (target)

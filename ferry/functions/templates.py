@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ferry.functions.identifiers import quote
 
@@ -47,12 +46,13 @@ def _lenient(spark: SparkSession):
         spark.conf.set("spark.sql.ansi.enabled", old)
 
 
-def lenient_expr(spark: SparkSession, sql: str) -> Column:
-    """Parse a user expression whose casts give NULL instead of failing.
+def lenient_select(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df.select(*columns)`` where casts in templates give NULL instead of failing.
 
-    Casts take their failure mode when parsed, so a template built here keeps
-    returning NULL for unparseable input however the session is set later.
-    Callers detect conversion failures as non-NULL input with NULL output.
+    Expressions are parsed, and casts take their failure mode, when a select
+    uses them. The result keeps giving NULL for unparseable input however the
+    session is set later. Callers detect conversion failures as non-NULL input
+    with NULL output.
     """
-    with _lenient(spark):
-        return F.expr(sql)
+    with _lenient(df.sparkSession):
+        return df.select(*columns)

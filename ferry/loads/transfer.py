@@ -262,7 +262,7 @@ class Transfer:
             pending = self._count_parts(selected, todo)
         except Exception as exc:
             for s in todo:
-                self._record(s, "failed", started, error=str(exc)[:2000])
+                self._record(s, "failed", started, error=str(exc))
             raise CopyFailed(f"{s0.target} parts {[s.part for s in todo]} failed: {exc}") from exc
         if s0.mode == "replace" and self._replaced_in_stage(s0.stage_id, s0.target):
             for s in todo:
@@ -273,6 +273,7 @@ class Transfer:
             self._record(s, "running", started)
             live[s.part] = s
         errors: list[str] = []
+        finished: list[JobState] = []
         batched = key is not None and s0.batchsize is not None
         while live:
             rows = self._above_marks(selected, live, key)
@@ -282,8 +283,7 @@ class Transfer:
                 for p, s in list(live.items()):
                     hi, _ = found.get(p, (None, 0))
                     if hi is None:
-                        self._complete(s, decl, started, todo)
-                        del live[p]
+                        finished.append(live.pop(p))
                     else:
                         bounds[p] = int(hi)
                 if not bounds:
@@ -299,8 +299,11 @@ class Transfer:
                                                 bounds if batched else None)
                 except Exception as exc:
                     written, bad = {}, {p: str(exc) for p in writing}
+                    if len(writing) > 1:  # find the parts that can't load; the others go on
+                        written, bad = self._commit_apart(writing, rows, decl, source_decl, todo,
+                                                          bounds if batched else None)
                 for p, msg in bad.items():
-                    self._record(live.pop(p), "failed", started, error=msg[:2000])
+                    self._record(live.pop(p), "failed", started, error=msg)
                     errors.append(msg)
                 for p, (n, top) in written.items():
                     s = live[p]
@@ -311,19 +314,30 @@ class Transfer:
                         self._record(s, "running", started)
             if not batched:
                 break
-        for s in list(live.values()):
-            self._complete(s, decl, started, todo)
+        if s0.mode == "replace" and not s0.replaced and not errors:
+            # Every part finished without a row: only now is the target known to be empty.
+            self.warehouse.empty_target(s0.target, decl)
+            for s in todo:
+                s.replaced = True
+        for s in [*finished, *live.values()]:
+            self._record(s, "completed", started)
         if errors:
             raise CopyFailed(f"{s0.target}: {errors[0]}")
         return states
 
-    def _complete(self, s: JobState, decl: TableDecl, started: dt.datetime, group: list[JobState]) -> None:
-        """Record a job completed; a replace that wrote nothing still empties the target."""
-        if s.mode == "replace" and not s.replaced:
-            self.warehouse.empty_target(s.target, decl)
-            for g in group:
-                g.replaced = True
-        self._record(s, "completed", started)
+    def _commit_apart(self, writing: dict[int, JobState], rows: DataFrame, decl: TableDecl,
+                      source_decl: TableDecl | None, group: list[JobState], bounds: dict[int, int] | None):
+        """Commit each part by itself, so that one that raises fails alone."""
+        written, bad = {}, {}
+        for p, s in writing.items():
+            try:
+                done, refused = self._commit({p: s}, rows.where(F.col(PART) == p), decl, source_decl,
+                                             group, bounds and {p: bounds[p]})
+            except Exception as exc:
+                done, refused = {}, {p: str(exc)}
+            written |= done
+            bad |= refused
+        return written, bad
 
     def _refuse_replace_of_referenced(self, s: JobState) -> None:
         if s.mode == "replace":

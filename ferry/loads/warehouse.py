@@ -3,7 +3,8 @@
 Every committed batch of a target lands in its own ``_load=<stage>-<job>-<batch>``
 partition. Appends use dynamic partition overwrite, so replaying a batch after
 a crash replaces what the interrupted attempt left instead of adding to it. A
-replace is a static overwrite by the first batch of the stage.
+replace writes its rows to a new version folder and then publishes that version
+by creating one small file, so a failed replace leaves the earlier rows.
 
 The ledger is append-only: history adopted from elsewhere is Parquet under
 ``ledger/history``; every later state change is one small JSON-lines file
@@ -48,7 +49,9 @@ class Warehouse:
 
     # ---- targets -------------------------------------------------------
     def target_path(self, name: str) -> str:
-        return f"{self.root}/targets/{name}"
+        """Folder of the target's published version."""
+        versions = list_names(self.spark, f"{self.root}/versions/{name}")
+        return f"{self.root}/targets/{name}/{max(versions, default='first')}"
 
     def has_target(self, name: str) -> bool:
         self._adopt(name)
@@ -70,38 +73,37 @@ class Warehouse:
         return rows if with_load else rows.drop(LOAD)
 
     def write_load(self, name: str, rows: DataFrame, load_id: str, replace: bool) -> None:
-        """Commit one batch; ``replace`` first drops every earlier load."""
-        if replace:
-            self._adoptable.pop(name, None)
-        else:
-            self._adopt(name)
-        out = rows.withColumn(LOAD, F.lit(load_id))
-        (out.write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if replace else "dynamic")
-         .partitionBy(LOAD).parquet(self.target_path(name)))
+        """Commit one batch; ``replace`` leaves it as the target's only load."""
+        self.write_loads(name, rows.withColumn(LOAD, F.lit(load_id)), replace)
 
     def write_loads(self, name: str, rows: DataFrame, replace: bool) -> None:
-        """Commit rows that carry their own ``_load`` value (several loads in one job)."""
+        """Commit rows that carry their own ``_load`` value (several loads in one job).
+
+        A replace writes a new version of the target and publishes it once complete; until then,
+        and after a failure, readers find the earlier rows.
+        """
         if replace:
             self._adoptable.pop(name, None)
+            stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+            version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+            path = f"{self.root}/targets/{name}/{version}"
         else:
             self._adopt(name)
-        (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if replace else "dynamic")
-         .partitionBy(LOAD).parquet(self.target_path(name)))
+            path = self.target_path(name)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD).parquet(path))
+        if replace:
+            write_text(self.spark, f"{self.root}/versions/{name}/{version}", "")
 
     def empty_target(self, name: str, decl: TableDecl) -> None:
         """Replace a target by no rows (a replace whose source selects nothing)."""
-        empty = self.spark.createDataFrame([], decl.schema)
-        (empty.withColumn(LOAD, F.lit("empty")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(LOAD)
-         .parquet(self.target_path(name)))
+        self.write_load(name, self.spark.createDataFrame([], decl.schema), "empty", replace=True)
 
     def loads(self, name: str) -> DataFrame:
         """Committed load ids of a target with their row counts."""
         if not self.has_target(name):
             return self.spark.createDataFrame([], "load STRING, rows BIGINT")
-        return (self.spark.read.parquet(self.target_path(name)).groupBy(col(LOAD).alias("load"))
+        return (self.spark.read.schema(f"{LOAD} STRING").parquet(self.target_path(name)).groupBy(col(LOAD).alias("load"))
                 .agg(F.count(F.lit(1)).alias("rows")))
 
     def import_table(self, name: str, rows: DataFrame, decl: TableDecl | None = None) -> None:

@@ -128,7 +128,8 @@ def violation_flags(conformed: DataFrame, target: TableDecl, key: str | None,
     for c in target.columns:
         conv = col(CONV + c.name) if CONV + c.name in cols else F.lit(False)
         if c.not_null:
-            flags[f"not_null:{c.name}"] = col(c.name).isNull() & ~conv
+            long = col(LONG + c.name) if LONG + c.name in cols else F.lit(False)
+            flags[f"not_null:{c.name}"] = col(c.name).isNull() & ~conv & ~long
         if c.char_max is not None and LONG + c.name in cols:
             flags[f"char_max:{c.name}"] = col(LONG + c.name)
         if c.check_expr:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ferry.functions.booleans import boolean_text_invalid, parse_boolean_text
 from ferry.functions.casting import checked_cast
 from ferry.functions.identifiers import col
-from ferry.functions.templates import lenient_expr, render_template
+from ferry.functions.templates import lenient_select, render_template
 from ferry.spec import TableDecl
 
 CONV = "__conv__"  # prefix of per-column conversion failure flags
@@ -76,15 +76,14 @@ def convert_columns(spark: SparkSession, df: DataFrame,
     Templates see the stored values. Unparseable input becomes NULL; use
     :func:`conversion_failed` to find it.
     """
-    return df.select(*[
-        lenient_expr(spark, templates[c]).alias(c) if c in templates else col(c)
-        for c in df.columns
+    return lenient_select(df, *[
+        F.expr(templates[c]).alias(c) if c in templates else col(c) for c in df.columns
     ])
 
 
 def conversion_failed(spark: SparkSession, templates: dict[str, str]) -> dict[str, Column]:
-    """Per templated column: non-NULL input that converts to NULL."""
-    return {c: col(c).isNotNull() & lenient_expr(spark, sql).isNull()
+    """Per templated column: non-NULL input that converts to NULL, for use in a lenient select."""
+    return {c: col(c).isNotNull() & F.expr(sql).isNull()
             for c, sql in templates.items()}
 
 
@@ -131,8 +130,8 @@ def conform(spark: SparkSession, df: DataFrame, target: TableDecl,
         raise MissingColumns(f"source lacks target columns {missing}")
 
     # Step 1: templates over the stored values (one projection).
-    stage1 = df.select(
-        *[(lenient_expr(spark, templates[c]).alias(c) if c in templates else col(c))
+    stage1 = lenient_select(
+        df, *[(F.expr(templates[c]).alias(c) if c in templates else col(c))
           for c in df.columns],
         *[failed_tpl[c].alias(CONV + c) for c in templates],
     )
@@ -191,12 +190,9 @@ def cast_to_target(spark: SparkSession, df: DataFrame, target: TableDecl,
 
     A failing value is NULL; ``failed`` names every column that overflowed,
     failed to parse or exceeded its declared length, and is empty when all fit.
-    Template failures show up as NULL values here, since templates run first.
+    A template that gives NULL for a value counts as a failure to parse it.
     """
-    templates = templates_of(df, source)
-    converted = convert_columns(spark, df, templates)
-    conformed = conform(spark, converted, target, None, allow_missing=True, keep=keep,
-                        use_comments=False)
+    conformed = conform(spark, df, target, source, allow_missing=True, keep=keep)
     return conformed.select(*[col(c) for c in target_columns(conformed)],
                             *[col("__keep__" + k).alias(k) for k in keep],
                             failed_columns(conformed).alias("failed"))

@@ -220,7 +220,8 @@ def eta_forecast(ledger: DataFrame) -> DataFrame:
     out = open_jobs.select("job_id", "target", "part", remaining.alias("remaining_rows"))
     return (out.join(model.select("target", "seconds_per_row"), "target", "left")
             .select("job_id", "target", "part", "remaining_rows",
-                    F.greatest(F.col("seconds_per_row") * F.col("remaining_rows"), F.lit(0.0))
+                    F.when(F.col("seconds_per_row").isNotNull(), F.greatest(
+                        F.col("seconds_per_row") * F.col("remaining_rows"), F.lit(0.0)))
                     .alias("predicted_s")))
 
 
@@ -272,8 +273,7 @@ def config_drift(ledger: DataFrame, config: DataFrame) -> DataFrame:
                        | (F.col("config_parts") != F.col("ledger_parts"))).alias("changed"))
 
 
-def tune_batch_size(ledger: DataFrame, config: DataFrame, target_seconds: float = 60.0,
-                    min_size: int = 1000, max_size: int = 10_000_000) -> DataFrame:
+def tune_batch_size(ledger: DataFrame, config: DataFrame, target_seconds: float = 60.0) -> DataFrame:
     """Batch size per target that keeps a committed batch near ``target_seconds``.
 
     A batch shows in the ledger as a running row whose rows and elapsed time
@@ -301,8 +301,8 @@ def tune_batch_size(ledger: DataFrame, config: DataFrame, target_seconds: float
         (F.sum(F.col("rate") * F.col("w")) / F.sum("w")).alias("rows_per_second"))
     cfg = config.groupBy(F.lower("target").alias("__t")).agg(F.max("batchsize").alias("current_batchsize"))
     out = smooth.join(cfg, F.lower(smooth["target"]) == cfg["__t"], "left")
-    suggested = F.least(F.lit(max_size), F.greatest(
-        F.lit(min_size), F.round(F.col("rows_per_second") * F.lit(target_seconds)))).cast("int")
+    suggested = F.greatest(
+        F.lit(1), F.round(F.col("rows_per_second") * F.lit(target_seconds))).cast("bigint")
     return out.select("target", F.col("current_batchsize").cast("int").alias("current_batchsize"),
                       "stages_measured", "batches_measured", "rows_per_second",
                       F.lit(float(target_seconds)).alias("target_seconds"),

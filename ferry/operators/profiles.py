@@ -220,7 +220,7 @@ def conversion_errors(spark: SparkSession, folder: TableFolder, config: DataFram
                       catalog: Catalog) -> DataFrame:
     """Per (source, target, column) that needs converting: bad rows and bad texts."""
     from ferry.functions.booleans import boolean_text_invalid
-    from ferry.functions.templates import lenient_expr
+    from ferry.functions.templates import lenient_select
     frames = []
     seen = set()
     for r in read_config(config):
@@ -238,17 +238,21 @@ def conversion_errors(spark: SparkSession, folder: TableFolder, config: DataFram
             if c.name not in types:
                 continue
             if c.name in templates:
-                value = lenient_expr(spark, templates[c.name]).try_cast(c.spark_type)
+                value = F.expr(templates[c.name]).try_cast(c.spark_type)
                 checks.append((c.name, col(c.name).isNotNull() & value.isNull()))
             elif isinstance(c.spark_type, T.BooleanType) and isinstance(types[c.name], T.StringType):
                 checks.append((c.name, boolean_text_invalid(col(c.name))))
         if not checks:
             continue
-        aggs = []
-        for name, bad in checks:
-            aggs += [F.count_if(bad).cast("bigint").alias(f"n:{name}"),
-                     F.array_sort(F.collect_set(F.when(bad, col(name).cast("string")))).alias(f"v:{name}")]
-        counted = df.agg(*aggs)
+        # Only offending values go on, each distinct text once.
+        judged = lenient_select(df, *[F.when(bad, col(name).cast("string")).alias(name) for name, bad in checks])
+        texts = judged.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("name"), col(name).alias("text")) for name, _ in checks])).alias("b"))
+        distinct = texts.where("b.text IS NOT NULL").groupBy("b.name", "b.text").count()
+        counted = distinct.agg(*[a for name, _ in checks for a in (
+            F.coalesce(F.sum(F.when(F.col("name") == name, F.col("count"))), F.lit(0)).cast("bigint")
+            .alias(f"n:{name}"),
+            F.array_sort(F.collect_list(F.when(F.col("name") == name, F.col("text")))).alias(f"v:{name}"))])
         pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), col(f"n:{name}").alias("bad_rows"),
                                    col(f"v:{name}").alias("bad_values")) for name, _ in checks])
         frames.append(counted.select(F.lit(r.source).alias("source"), F.lit(r.target).alias("target"),

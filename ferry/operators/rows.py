@@ -34,7 +34,7 @@ def condition_column(df: DataFrame, sql: str | None) -> Column | None:
 def filter_condition(df: DataFrame, sql: str | None) -> DataFrame:
     """Rows where the condition is true; false and NULL drop the row."""
     pred = condition_column(df, sql)
-    return df if pred is None else df.where(F.coalesce(pred, F.lit(False)))
+    return df if pred is None else df.where(pred)
 
 
 def part_of(key: str, parts: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators.rows import BadCondition, condition_column
-from ferry.spec import Catalog, TransferSpec, type_name
+from ferry.spec import Catalog, type_name
 from ferry.sources.tables import TableFolder
 
 CONFIG_DDL = ("source STRING, target STRING, pkey STRING, priority DECIMAL(10,2), parts INT, "
@@ -36,12 +36,6 @@ class ConfigRow:
     def mode(self) -> str:
         return "replace" if self.trunc else "append"
 
-    def spec(self, start_after: int | None = None) -> TransferSpec:
-        return TransferSpec(source=self.source, target=self.target, key=self.pkey,
-                            priority=self.priority, parts=self.parts, mode=self.mode,
-                            condition=self.condition, batch_size=self.batchsize,
-                            start_after=start_after)
-
 
 def read_config(config: DataFrame) -> list[ConfigRow]:
     """Config rows, repeated rows once (control metadata, one row per copy)."""

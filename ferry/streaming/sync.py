@@ -10,6 +10,7 @@ rows its first attempt left and no row is doubled.
 from __future__ import annotations
 
 import datetime as dt
+from zlib import crc32
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ferry.functions.identifiers import col
-from ferry.loads.warehouse import Warehouse
+from ferry.loads.warehouse import LOAD, Warehouse
+from ferry.operators.checks import violation_counts, violation_flags
 from ferry.operators.columns import conform, target_columns
 from ferry.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, latest_jobs, transfer_report
 from ferry.operators.rows import filter_condition
@@ -42,32 +44,53 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema,
 
 def stream_copy(spark: SparkSession, stream: DataFrame, warehouse: Warehouse, target: str,
                 decl: TableDecl, checkpoint: str, condition: str | None = None,
-                source_decl: TableDecl | None = None, job_id: int = 0, stage_id: int = 0,
+                source_decl: TableDecl | None = None, job_id: int | None = None, stage_id: int = 0,
                 available_now: bool = True) -> StreamingQuery:
     """Copy arriving rows that pass ``condition`` into ``target``, converted.
 
     Every micro-batch also appends a ledger row with the rows it wrote and the
     running total; the row's seq is derived from the batch id, so a replay
-    writes the same ledger row again, which readers count once.
+    finds its ledger row written. A micro-batch with a row that breaks a
+    declared constraint fails as a whole, and the stream stops there. Without a
+    ``job_id`` the target's name gives one.
     """
+    job_id = crc32(target.encode()) if job_id is None else job_id
+    mine = F.col("job_id") == job_id
+
+    def record(seq: int, state: str, rows: int, batch_no: int) -> None:
+        known = warehouse.ledger().where(mine).agg(
+            F.min("stage_ts"), F.count_if(F.col("seq") == seq)).first()
+        if known[1]:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        warehouse.append_ledger([dict(
+            job_id=job_id, stage_id=stage_id, target=target, part=0, seq=seq, state=state, lastseq=0,
+            rows=rows, total=None, elapsed_us=None, ts=None if state == "pending" else now,
+            stage_ts=known[0] or now, recorded_at=now, mode="append", condition=condition,
+            batch=batch_no, replaced=False)])
+
+    record(1, "pending", 0, 0)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = filter_condition(batch, condition)
         conformed = conform(spark, rows, decl, source_decl, allow_missing=True)
+        load_id = f"stream-{batch_id}"
+        key = next(iter(decl.key_columns), None)
+        earlier = None
+        if key is not None and warehouse.has_target(target):
+            earlier = warehouse.read_target(target, decl, with_load=True).where(F.col(LOAD) != load_id)
+        found = violation_counts(violation_flags(conformed, decl, key, earlier, {}))
+        if broken := {name: count for name, count in found.items() if count}:
+            raise ValueError(f"{target}: arriving rows break constraints {broken}")
         obs = Observation(f"stream_{target}_{batch_id}")
         payload = conformed.observe(obs, F.count(F.lit(1)).alias("rows")).select(
             *[col(c) for c in target_columns(conformed)])
-        warehouse.write_load(target, payload, f"stream-{batch_id}", replace=False)
+        warehouse.write_load(target, payload, load_id, replace=False)
         written = int(obs.get.get("rows") or 0)
         before = (warehouse.ledger()
-                  .where((F.col("job_id") == job_id) & (F.col("batch") < batch_id + 1))
+                  .where(mine & (F.col("batch") < batch_id + 1))
                   .agg(F.max_by("rows", "batch")).collect()[0][0])
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        warehouse.append_ledger([dict(
-            job_id=job_id, stage_id=stage_id, target=target, part=0, seq=batch_id + 2,
-            state="running", lastseq=0, rows=int(before or 0) + written, total=None,
-            elapsed_us=None, ts=stamp, stage_ts=stamp, recorded_at=stamp, mode="append",
-            condition=condition, batch=batch_id + 1, replaced=False)])
+        record(batch_id + 2, "running", int(before or 0) + written, batch_id + 1)
 
     writer = (stream.writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint).queryName(f"copy_{target}_{job_id}"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ferry.loads.warehouse import Warehouse
 from ferry.operators.ledger import (LEDGER_SCHEMA, ledger_consistency, latest_jobs,
                                     transfer_report)
-from ferry.spec import TableDecl
+from ferry.spec import ColumnDecl, TableDecl
 from ferry.streaming.sync import read_stream, stream_copy
 
 T0 = dt.datetime(2024, 1, 1)
@@ -92,3 +93,22 @@ def test_stream_batch_replay_replaces(spark, folder):
     for _ in range(2):
         wh.write_load("out", rows, "stream-0", replace=False)
     assert wh.read_target("out", rows.schema).count() == 3
+
+
+def test_stream_refuses_rows_that_break_constraints_and_keeps_a_sound_ledger(spark, folder):
+    shelf = TableDecl("shelf", (ColumnDecl("sku", "BIGINT", 1, not_null=True, is_key=True),
+                                ColumnDecl("colour", "STRING", 2, char_max=5)))
+    wh = Warehouse(spark, f"{folder}/wh")
+    schema = "sku BIGINT, colour STRING"
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/src/items.parquet")
+        stream = read_stream(spark, f"{folder}/src", "items", spark.createDataFrame([], schema).schema)
+        stream_copy(spark, stream, wh, "shelf", shelf, f"{folder}/ckpt").awaitTermination()
+
+    arrive((1, "red"))
+    arrive((2, "blue"))
+    assert ledger_consistency(wh.ledger()).count() == 0
+    with pytest.raises(Exception, match="char_max:colour"):
+        arrive((3, "turquoise"))
+    assert sorted(r.sku for r in wh.read_target("shelf", shelf).collect()) == [1, 2]

@@ -51,18 +51,16 @@ def run(transfer, rows):
     return stage_id
 
 
-def test_filter_with_two_parts(spark, folder):
-    src = spark.range(1, 200).select(F.col("id").cast("int").alias("id"),
-                                     (F.col("id") - 100).cast("smallint").alias("value"))
-    t = decl("t", ("id", "INT", {"key": True, "nn": True}), ("value", "SMALLINT", {"nn": True, "check": "value >= 0"}))
-    s = decl("s", ("id", "INT", {"key": True}), ("value", "SMALLINT"))
-    tr = setup(spark, folder, {"s": src}, [s, t])
-    stage = run(tr, [row("s", "t", "id", priority=200, parts=2, condition="value >= 0")])
-    got = tr.warehouse.read_target("t", t)
-    assert sorted(r.id for r in got.collect()) == list(range(100, 200))
-    out = outcomes(tr, stage)
-    assert out[("t", 0)]["rows"] == 50 and out[("t", 1)]["rows"] == 50
-    assert all(o["state"] == "completed" for o in out.values())
+def test_condition_and_parts_select_the_open_orders(spark, folder):
+    orders = spark.range(1, 61).select(
+        F.col("id").alias("order_no"), F.when(F.col("id") % 4 == 0, "shipped").otherwise("open").alias("phase"))
+    src = decl("src_orders", ("order_no", "BIGINT", {"key": True}), ("phase", "STRING"))
+    dst = decl("dest_orders", ("order_no", "BIGINT", {"key": True}), ("phase", "STRING", {"check": "phase = 'open'"}))
+    tr = setup(spark, folder, {"src_orders": orders}, [src, dst])
+    stage = run(tr, [row("src_orders", "dest_orders", "order_no", parts=3, condition="phase = 'open'")])
+    got = tr.warehouse.read_target("dest_orders", dst)
+    assert sorted(r.order_no for r in got.collect()) == [n for n in range(1, 61) if n % 4]
+    assert {p: o["rows"] for (_, p), o in outcomes(tr, stage).items()} == {0: 15, 1: 15, 2: 15}
 
 
 def test_refused_rows_fail_the_job_and_write_nothing(spark, folder):
@@ -84,24 +82,52 @@ def test_refused_rows_fail_the_job_and_write_nothing(spark, folder):
     assert tr.warehouse.read_target("t2", t2).count() == 0
 
 
-def test_bad_condition_gives_no_job(spark, folder):
-    src = spark.createDataFrame([(1,)], "id INT")
-    tr = setup(spark, folder, {"s": src}, [decl("s", ("id", "INT")), decl("t", ("id", "INT"))])
-    stage = run(tr, [row("s", "t", None, condition="must fail")])
-    # The invalid condition is caught when the stage is planned: no job is made.
-    assert ("t", 0) not in outcomes(tr, stage)
-    assert not tr.warehouse.has_target("t")
+def test_condition_on_an_unknown_column_gives_no_job(spark, folder):
+    src = spark.createDataFrame([(4, "blue")], "sku INT, colour STRING")
+    tr = setup(spark, folder, {"items": src}, [decl("items", ("sku", "INT")), decl("stock", ("sku", "INT"))])
+    stage = run(tr, [row("items", "stock", None, condition="weight > 3")])
+    assert outcomes(tr, stage) == {}
+    assert not tr.warehouse.has_target("stock")
 
 
 def test_template_conversion_and_column_order(spark, folder):
-    src = spark.createDataFrame([(1, "foo", "0000-00-00")], "id SMALLINT, name STRING, date STRING")
-    s = decl("s", ("id", "SMALLINT", {"key": True}), ("name", "STRING"),
-             ("date", "STRING", {"comment": "REPLACE(%I, '0000-00-00', '1970-01-01')::date"}))
-    t = decl("t", ("id", "SMALLINT", {"key": True}), ("date", "DATE"), ("name", "STRING", {"char_max": 10}))
-    tr = setup(spark, folder, {"s": src}, [s, t])
-    run(tr, [row("s", "t")])
-    got = tr.warehouse.read_target("t", t).collect()
-    assert [tuple(r) for r in got] == [(1, dt.date(1970, 1, 1), "foo")]
+    src = spark.createDataFrame([(8, "12/31/25", "7 kg")], "sku INT, made STRING, weight STRING")
+    items = decl("items", ("sku", "INT", {"key": True}), ("made", "STRING", {"comment": "to_date(%I, 'MM/dd/yy')"}),
+                 ("weight", "STRING", {"comment": "CAST(split_part(%I, ' ', 1) AS INT)"}))
+    stock = decl("stock", ("weight", "INT"), ("sku", "INT", {"key": True}), ("made", "DATE"))
+    tr = setup(spark, folder, {"items": src}, [items, stock])
+    run(tr, [row("items", "stock")])
+    assert [tuple(r) for r in tr.warehouse.read_target("stock", stock).collect()] == [(7, 8, dt.date(2025, 12, 31))]
+
+
+def test_value_that_a_template_cannot_parse_fails_its_part_alone(spark, folder):
+    src = spark.createDataFrame([(1, "5"), (2, "many"), (3, "7")], "sku INT, pieces STRING")
+    items = decl("items", ("sku", "INT", {"key": True}), ("pieces", "STRING", {"comment": "CAST(%I AS INT)"}))
+    stock = decl("stock", ("sku", "INT", {"key": True}), ("pieces", "INT"))
+    tr = setup(spark, folder, {"items": src}, [items, stock])
+    stage = run(tr, [row("items", "stock", "sku", parts=2)])
+    out = outcomes(tr, stage)
+    assert (out[("stock", 0)]["state"], out[("stock", 1)]["state"]) == ("failed", "completed")
+    assert sorted(tuple(r) for r in tr.warehouse.read_target("stock", stock).collect()) == [(1, 5), (3, 7)]
+
+
+def test_failed_write_of_a_replace_keeps_the_earlier_rows(spark, folder):
+    wh = Warehouse(spark, f"{folder}/wh")
+    wh.write_load("stock", spark.range(5), "old", replace=True)
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        wh.write_load("stock", broken, "new", replace=True)
+    assert wh.read_target("stock", spark.range(1).schema).count() == 5
+
+
+@pytest.mark.parametrize("batch", [None, 2])
+def test_failed_part_beside_an_empty_one_keeps_the_target(spark, folder, batch):
+    src = spark.createDataFrame([(2, None), (4, None)], "sku INT, colour STRING")
+    stock = decl("stock", ("sku", "INT", {"key": True}), ("colour", "STRING", {"nn": True}))
+    tr = setup(spark, folder, {"items": src}, [decl("items", ("sku", "INT"), ("colour", "STRING")), stock])
+    tr.warehouse.import_table("stock", spark.createDataFrame([(9, "red")], "sku INT, colour STRING"), stock)
+    run(tr, [row("items", "stock", "sku", parts=2, batch=batch)])
+    assert [tuple(r) for r in tr.warehouse.read_target("stock", stock).collect()] == [(9, "red")]
 
 
 def test_parts_batches_and_resume_after_growth(spark, folder):
@@ -134,13 +160,12 @@ def test_parts_batches_and_resume_after_growth(spark, folder):
 
 
 def test_reserved_and_mixed_case_names(spark, folder):
-    src = spark.createDataFrame([(1, 1)], "id INT, `limit` INT")
-    s = decl("WithKeywords1", ("id", "INT", {"key": True}), ("limit", "INT", {"nn": True}))
-    t = decl("WithKeywords2", ("id", "INT", {"key": True}), ("limit", "INT", {"nn": True, "check": "`limit` >= 0"}))
-    tr = setup(spark, folder, {"WithKeywords1": src}, [s, t])
-    stage = run(tr, [row("WithKeywords1", "WithKeywords2", "id")])
-    assert outcomes(tr, stage)[("WithKeywords2", 0)]["state"] == "completed"
-    assert [tuple(r) for r in tr.warehouse.read_target("WithKeywords2", t).collect()] == [(1, 1)]
+    src = spark.createDataFrame([(3, "x", 9)], "`order` INT, `Group By` STRING, `select` INT")
+    old = decl("Old Shelf", ("order", "INT", {"key": True}), ("Group By", "STRING"), ("select", "INT"))
+    new = decl("NewShelf", ("select", "INT", {"check": "`select` < 10"}), ("Group By", "STRING"), ("order", "INT", {"key": True}))
+    tr = setup(spark, folder, {"Old Shelf": src}, [old, new])
+    run(tr, [row("Old Shelf", "NewShelf", "order")])
+    assert [tuple(r) for r in tr.warehouse.read_target("NewShelf", new).collect()] == [(9, "x", 3)]
 
 
 def test_replace_happens_once_per_stage(spark, folder):
@@ -157,13 +182,13 @@ def test_replace_happens_once_per_stage(spark, folder):
 
 
 def test_referenced_target_is_not_replaced(spark, folder):
-    parent = spark.createDataFrame([(1,)], "id INT")
-    p = decl("parent", ("id", "INT", {"key": True}))
-    c = decl("child", ("id", "INT", {"key": True}), ("parent_id", "INT", {"nn": True, "ref_table": "parent", "ref_column": "id"}))
-    tr = setup(spark, folder, {"src_parent": parent}, [p, c, decl("src_parent", ("id", "INT"))])
-    stage = run(tr, [row("src_parent", "parent", "id")])
-    o = outcomes(tr, stage)[("parent", 0)]
-    assert (o["state"], o["rows"]) == ("failed", 0)
+    shelves = decl("shelves", ("shelf_no", "INT", {"key": True}))
+    stock = decl("stock", ("sku", "INT", {"key": True}), ("shelf_no", "INT", {"ref_table": "shelves", "ref_column": "shelf_no"}))
+    tr = setup(spark, folder, {"old_shelves": spark.createDataFrame([(7,), (8,)], "shelf_no INT")},
+               [shelves, stock, decl("old_shelves", ("shelf_no", "INT"))])
+    stage = run(tr, [row("old_shelves", "shelves", "shelf_no")])
+    assert outcomes(tr, stage)[("shelves", 0)]["state"] == "failed"
+    assert not tr.warehouse.has_target("shelves")
 
 
 def test_priority_order_and_frozen_options(spark, folder):
