@@ -23,9 +23,9 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Distinct runs of text that a task remembers before it starts afresh.
-MEMORY = 150_000
+MEMORY = 100_000
 #: Bytes of text encoded at once: more share the work for each rank.
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 2_000_000
 
 
 class Vocabulary:
