@@ -22,6 +22,8 @@ TRAIN_ROWS = 600
 TRAIN_CHARS = 20_000
 #: A text is rejected when it lies this many deviations above its language's usual entropy.
 REJECT_DEVIATIONS = 8.0
+#: Characters that are each held against their own best language before a text is rejected.
+BLOCK = 64
 
 
 def letter_classes() -> np.ndarray:
@@ -117,13 +119,14 @@ class Identifier:
                 scores.append(0.0)
                 rejected.append(True)
                 continue
-            total = table[which[start:end]].sum(0)
+            n = end - start
+            blocks = np.add.reduceat(table[which[start:end]], np.arange(0, n, BLOCK), axis=0)
+            total = blocks.sum(0)
             best = int(total.argmax())
             mean, spread, single = self.usual[best]
-            n = end - start
             names.append(self.languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
-            rejected.append(bool(-total[best] / n
+            rejected.append(bool(-blocks.max(1).sum() / n  # a text in two known languages fits too
                                  > mean + REJECT_DEVIATIONS * (spread + single / np.sqrt(n))))
         return names, scores, rejected
 
