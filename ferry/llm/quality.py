@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.texts import add_columns, bounded_sample, learnable
+from ferry.llm.texts import add_columns, bounded_sample, durable, learnable
 
 WIDTH, STEP, DEPTH, FILTERS = 16, 8, 6, 24
 THRESHOLD = 0.3
@@ -100,14 +100,18 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(labelled: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CHARS) -> Network:
-    """A network from (doc_id, text, quality), from about ``rows`` texts of each class at most.
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CHARS) -> Network:
+    """A network from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
-    Texts over ``chars`` characters and rows without text or label are not learned from.
+    It learns from about ``rows`` texts of each class at most. Texts over ``chars`` characters and
+    rows without text or label are not learned from.
     """
-    usable = labelled.select("doc_id", "text", "quality").where(
-        F.col("quality").isNotNull() & (F.length("text") <= chars))
-    found = bounded_sample(usable, "quality", rows).select("doc_id", "quality", "text").collect()
+    short = docs.where(F.length("text") <= chars)
+    # Ids are matched and chosen first, so that only the chosen texts ever move.
+    usable = durable(short.select("doc_id").join(
+        labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id"))
+    chosen = bounded_sample(usable, "quality", rows).distinct()
+    found = short.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").collect()
     if not found:
         raise ValueError("no labelled text to learn quality from")
     found.sort(key=lambda r: (str(r.doc_id), r.text))
@@ -140,7 +144,6 @@ def score_quality(docs: DataFrame, network: Network, threshold: float = THRESHOL
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality of every document; a fifth of the documents is held out from learning."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
-    network = train(docs.join(labels, "doc_id").where(learnable()))
+    network = train(docs.where(learnable()), spark.read.parquet(f"{tables}/labels.parquet"))
     return score_quality(docs, network).select(
         "doc_id", (~learnable()).alias("held_out"), "score", "predicted")

@@ -147,10 +147,10 @@ def test_encoding_equals_the_tokenizer(docs):
 
 
 def test_quality_of_held_out_texts(spark, sf001):
-    every = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").join(
-        spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality"), "doc_id")
-    network = quality.train(every.where(quality.learnable()))
-    held = quality.score_quality(every.where(~quality.learnable()), network).collect()
+    every = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
+    network = quality.train(every.where(quality.learnable()), labels)
+    held = quality.score_quality(every.where(~quality.learnable()).join(labels, "doc_id"), network).collect()
     good, bad = ([r.score for r in held if r.quality == q] for q in (1, 0))
     assert np.mean([[g > b for g in good] for b in bad]) > 0.9
     odd = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
