@@ -10,12 +10,15 @@ batch bounds and ledger rows do.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.identifiers import col
+from ferry.loads.staging import StagedRows
 from ferry.loads.warehouse import LOAD, Warehouse
 from ferry.operators.checks import flag_names, violation_flags
 from ferry.operators.columns import MissingColumns, conform, target_columns
@@ -236,9 +239,15 @@ class Transfer:
 
         The parts share every pass over the source: one grouped count, then per
         batch round one grouped constraint check and one write whose partitions
-        are the parts' loads. A part whose batch breaks a constraint fails
-        alone; the others commit. Raises CopyFailed after recording failures.
+        are the parts' loads. Rows for more than one batch are first sorted by
+        key into a folder of their own, so the number of source scans does not
+        grow with the number of batches. A part whose batch breaks a constraint
+        fails alone; the others commit. Raises CopyFailed after recording failures.
         """
+        with ExitStack() as scratch:
+            return self._copy_jobs(job_ids, scratch)
+
+    def _copy_jobs(self, job_ids: list[int], scratch: ExitStack) -> list[JobState]:
         states = [self._job_state(j) for j in job_ids]
         if len({(s.stage_id, s.target, s.source, s.pkey, s.parts, s.mode, s.condition, s.batchsize)
                 for s in states}) > 1:
@@ -260,6 +269,13 @@ class Transfer:
             self._refuse_missing_declared(src, decl, source_decl)
             selected = self._selected_rows(src, s0)
             pending = self._count_parts(selected, todo)
+            batched = key is not None and s0.batchsize is not None
+            staged = None
+            if batched and max(pending.values(), default=0) > s0.batchsize:
+                staged = StagedRows(self._above_marks(selected, {s.part: s for s in todo}, key), key, PART,
+                                    f"{self.warehouse.root}/staged/{uuid.uuid4().hex}")
+                scratch.callback(staged.remove)
+                selected = staged.rows
         except Exception as exc:
             for s in todo:
                 self._record(s, "failed", started, error=str(exc))
@@ -274,12 +290,16 @@ class Transfer:
             live[s.part] = s
         errors: list[str] = []
         finished: list[JobState] = []
-        batched = key is not None and s0.batchsize is not None
         while live:
             rows = self._above_marks(selected, live, key)
             if batched:
-                bounds = {}
-                found = next_batch_bounds(rows, key, PART, sorted(live), s0.batchsize)
+                bounds, parts = {}, sorted(live)
+                if staged is not None:
+                    reach = {p: staged.reach(p, s.lastseq, s0.batchsize) for p, s in live.items()}
+                    reach = {p: top for p, top in reach.items() if top is not None}
+                    parts = sorted(reach)
+                    rows = self._up_to(rows, key, reach)
+                found = next_batch_bounds(rows, key, PART, parts, s0.batchsize)
                 for p, s in list(live.items()):
                     hi, _ = found.get(p, (None, 0))
                     if hi is None:
@@ -288,7 +308,7 @@ class Transfer:
                         bounds[p] = int(hi)
                 if not bounds:
                     break
-                rows = rows.where(col(key) <= _lookup(bounds, F.col(PART)))
+                rows = self._up_to(rows, key, bounds)
                 writing = {p: live[p] for p in bounds}
             else:
                 writing = {p: s for p, s in live.items() if pending.get(p, 0) > 0}
@@ -371,6 +391,13 @@ class Transfer:
         marks = {p: s.lastseq for p, s in live.items()}
         return rows.where(col(key) > F.lit(min(marks.values()))).where(col(key) > _lookup(marks, F.col(PART)))
 
+    @staticmethod
+    def _up_to(rows: DataFrame, key: str, tops: dict[int, int]) -> DataFrame:
+        """Rows up to the top key of their part; the highest top is pushed down."""
+        if not tops:
+            return rows
+        return rows.where(col(key) <= F.lit(max(tops.values()))).where(col(key) <= _lookup(tops, F.col(PART)))
+
     def _count_parts(self, selected: DataFrame, todo: list[JobState]) -> dict[int, int]:
         """Rows still to copy per part, in one grouped count."""
         live = {s.part: s for s in todo}

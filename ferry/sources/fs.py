@@ -52,3 +52,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller itself made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ferry.loads.transfer import CopyFailed, StageFailed, Transfer, UnknownJob
 from ferry.loads.warehouse import Warehouse
 from ferry.plans.config import ConfigRow
+from ferry.sources.fs import list_names
 from ferry.sources.tables import TableFolder, UnknownTable
 from ferry.spec import Catalog, ColumnDecl, TableDecl
 
@@ -296,3 +297,22 @@ def test_resume_refused_while_rows_sit_above_the_marks(spark, folder):
     # The finished job is left alone and nothing more lands.
     assert outcomes(again, stage)[("t", 0)]["state"] == "completed"
     assert again.warehouse.read_target("t", t).count() == 21
+
+
+def test_batches_do_not_read_the_source_again(spark, folder):
+    crates = spark.range(1, 401).select((F.lit(401) - F.col("id")).alias("crate"), (F.col("id") % 3).alias("bay"))
+    old = decl("old_crates", ("crate", "BIGINT", {"key": True}), ("bay", "BIGINT"))
+    new = decl("crates", ("crate", "BIGINT", {"key": True}), ("bay", "BIGINT"))
+    tr = setup(spark, folder, {"old_crates": crates}, [old, new])
+    read = []
+
+    class Watched(Transfer):
+        def _commit(self, writing, rows, *others):
+            read.extend(rows.inputFiles())
+            return super()._commit(writing, rows, *others)
+
+    watched = Watched(spark, tr.sources, tr.warehouse, tr.catalog)
+    run(watched, [row("old_crates", "crates", "crate", parts=2, trunc=False, batch=30)])
+    assert read and not any("/src/" in path for path in read)
+    assert sorted(r.crate for r in tr.warehouse.read_target("crates", new).collect()) == list(range(1, 401))
+    assert list_names(spark, f"{folder}/wh/staged") == []
