@@ -78,8 +78,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
         return lambda found: [[window_anchors((t or b"").split(), window, anchor)[1].view(np.int64)
                                for t in found]]
 
-    places = add_columns(texts, "anchors array<long>", find_anchors).select(
-        "doc_id", F.explode("anchors").alias("anchor"))
+    # Read from the rows as given: a repeated doc_id only adds anchors to look at, and the texts
+    # are shuffled just once, below.
+    places = add_columns(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "anchors array<long>",
+                         find_anchors).select("doc_id", F.explode("anchors").alias("anchor"))
     # Stored, so that the join below shuffles both sides and Spark can split a very common anchor.
     twice = durable(places.groupBy("anchor").count().where("count > 1").select("anchor"))
     suspects = places.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
