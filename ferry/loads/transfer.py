@@ -22,7 +22,7 @@ from ferry.loads.staging import StagedRows
 from ferry.loads.warehouse import LOAD, Warehouse
 from ferry.operators.checks import flag_names, violation_flags
 from ferry.operators.columns import MissingColumns, conform, target_columns
-from ferry.operators.ledger import latest_jobs, ledger_consistency
+from ferry.operators.ledger import latest_jobs, ledger_consistency, transfer_report
 from ferry.operators.rows import filter_condition, next_batch_bounds, part_of
 from ferry.plans.config import ConfigRow, read_config
 from ferry.plans.stage import plan_frame, plan_jobs
@@ -476,6 +476,10 @@ class Transfer:
         return jobs.select("job_id", "target", "part", "state", "rows", "total",
                            F.when(F.col("pkey").isNotNull(), F.col("lastseq")).alias("lastseq"))
 
+    def progress(self, stage_id: int) -> DataFrame:
+        """Progress per target of a stage, also while some of its jobs still wait."""
+        return transfer_report(latest_jobs(self.warehouse.ledger().where(F.col("stage_id") == stage_id)))
+
     def run_jobs(self, stage_id: int, skip_completed: bool = False, skip: set[int] | None = None) -> DataFrame:
         """Run the stage's jobs in run order; a failed job does not stop the others."""
         first: BaseException | None = None

@@ -72,6 +72,18 @@ class Warehouse:
         rows = self.spark.read.schema(full).parquet(self.target_path(name))
         return rows if with_load else rows.drop(LOAD)
 
+    def read_stage(self, name: str, decl: TableDecl | T.StructType, stage_id: int) -> DataFrame:
+        """The rows that a stage put into a target it replaced, also after later replaces."""
+        folder = f"{self.root}/targets/{name}"
+        for version in list_names(self.spark, f"{self.root}/versions/{name}"):
+            loads = list_names(self.spark, f"{folder}/{version}")
+            if any(load.startswith(f"{LOAD}={stage_id}-") for load in loads):
+                schema = decl.schema if isinstance(decl, TableDecl) else decl
+                rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())]))
+                return rows.parquet(f"{folder}/{version}").where(
+                    col(LOAD).startswith(f"{stage_id}-")).drop(LOAD)
+        raise LookupError(f"stage {stage_id} put no rows into {name}")
+
     def write_load(self, name: str, rows: DataFrame, load_id: str, replace: bool) -> None:
         """Commit one batch; ``replace`` leaves it as the target's only load."""
         self.write_loads(name, rows.withColumn(LOAD, F.lit(load_id)), replace)

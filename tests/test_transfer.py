@@ -65,22 +65,19 @@ def test_condition_and_parts_select_the_open_orders(spark, folder):
 
 
 def test_refused_rows_fail_the_job_and_write_nothing(spark, folder):
-    t1s = spark.createDataFrame([(1, None)], "id INT, name STRING")
-    t2s = spark.createDataFrame([(1, 32768, "foo")], "id INT, age INT, name STRING")
-    t1 = decl("t1", ("id", "INT", {"key": True, "nn": True}), ("name", "STRING", {"nn": True}))
-    t2 = decl("t2", ("id", "INT", {"key": True, "nn": True}), ("age", "SMALLINT", {"nn": True}),
-              ("name", "STRING", {"nn": True}))
-    tr = setup(spark, folder, {"s1": t1s, "s2": t2s},
-               [t1, t2, decl("s1", ("id", "INT"), ("name", "STRING")),
-                decl("s2", ("id", "INT"), ("age", "INT"), ("name", "STRING"))])
-    stage, plan = tr.plan_stage([row("s1", "t1", "id", priority=100), row("s2", "t2", "id", priority=1, trunc=False)])
-    assert [r.target for r in plan.orderBy("run_order").collect()] == ["t2", "t1"]
-    with pytest.raises(StageFailed):
+    # One parcel is too heavy for the target's type, one has a label over four characters.
+    parcels = spark.createDataFrame([(11, 400, "ab"), (12, 90, "cd"), (13, 90, "abcde")],
+                                    "parcel BIGINT, kilos INT, label STRING")
+    old = decl("old_parcels", ("parcel", "BIGINT"), ("kilos", "INT"), ("label", "STRING"))
+    new = decl("parcels", ("label", "STRING", {"char_max": 4}), ("parcel", "BIGINT", {"key": True}),
+               ("kilos", "TINYINT"))
+    tr = setup(spark, folder, {"old_parcels": parcels}, [old, new])
+    stage, _ = tr.plan_stage([row("old_parcels", "parcels", "parcel")])
+    with pytest.raises(StageFailed, match="cast:kilos.*char_max:label|char_max:label.*cast:kilos"):
         tr.run_jobs(stage)
-    out = outcomes(tr, stage)
-    assert out[("t1", 0)]["state"] == "failed" and out[("t1", 0)]["rows"] == 0
-    assert out[("t2", 0)]["state"] == "failed" and out[("t2", 0)]["rows"] == 0
-    assert tr.warehouse.read_target("t2", t2).count() == 0
+    out = outcomes(tr, stage)[("parcels", 0)]
+    assert (out["state"], out["rows"], out["total"]) == ("failed", 0, 3)
+    assert not tr.warehouse.has_target("parcels")
 
 
 def test_condition_on_an_unknown_column_gives_no_job(spark, folder):
@@ -132,32 +129,23 @@ def test_failed_part_beside_an_empty_one_keeps_the_target(spark, folder, batch):
 
 
 def test_parts_batches_and_resume_after_growth(spark, folder):
-    first = spark.range(1, 1001).select(F.col("id").cast("int").alias("id"), F.col("id").cast("int").alias("age"),
-                                        F.concat(F.lit("name"), F.col("id")).alias("name"))
-    s = decl("s", ("id", "INT", {"key": True}), ("age", "INT"), ("name", "STRING"))
-    t = decl("t", ("id", "INT", {"key": True, "nn": True}), ("name", "STRING", {"nn": True}),
-             ("age", "SMALLINT", {"nn": True}))
-    tr = setup(spark, folder, {"s": first}, [s, t])
-    stage = run(tr, [row("s", "t", "id", parts=2, trunc=False, batch=200)])
-    marks = (tr.warehouse.ledger().where((F.col("stage_id") == stage) & (F.col("batch") >= 1)
-                                         & (F.col("state") == "running"))
-             .groupBy("part").agg(F.sort_array(F.collect_set("lastseq")).alias("m")).collect())
-    assert {r.part: r.m for r in marks} == {0: [400, 800, 1000], 1: [399, 799, 999]}
-    out = outcomes(tr, stage)
-    assert (out[("t", 0)]["lastseq"], out[("t", 0)]["rows"], out[("t", 0)]["total"]) == (1000, 500, 500)
-    assert (out[("t", 1)]["lastseq"], out[("t", 1)]["rows"]) == (999, 500)
-    # The source grows; the same stage resumes from its marks without a replace.
-    more = spark.range(1001, 2001).select(F.col("id").cast("int").alias("id"), F.col("id").cast("int").alias("age"),
-                                          F.concat(F.lit("name"), F.col("id")).alias("name"))
-    more.write.mode("append").parquet(f"{folder}/src/s.parquet")
+    # Tickets 3, 6, 9, ... with the day they were sold; in three parts, all fall to part 0 of 3.
+    sold = lambda low, high: spark.range(low, high, 3).select(
+        F.col("id").alias("ticket"), F.date_add(F.lit(dt.date(2025, 3, 1)), (F.col("id") % 30).cast("int")).alias("day"))
+    old = decl("old_tickets", ("ticket", "BIGINT"), ("day", "DATE"))
+    new = decl("tickets", ("day", "DATE", {"nn": True}), ("ticket", "BIGINT", {"key": True}))
+    tr = setup(spark, folder, {"old_tickets": sold(3, 100)}, [old, new])
+    stage = run(tr, [row("old_tickets", "tickets", "ticket", parts=3, trunc=False, batch=14)])
+    marks = tr.warehouse.ledger().where("batch >= 1 AND state = 'running'").select("part", "lastseq").distinct()
+    assert sorted(tuple(r) for r in marks.collect()) == [(0, 42), (0, 84), (0, 99)]
+    # More tickets arrive; the same stage goes on from its marks.
+    sold(102, 151).write.mode("append").parquet(f"{folder}/src/old_tickets.parquet")
     again = Transfer(spark, TableFolder(spark, f"{folder}/src"), Warehouse(spark, f"{folder}/wh"), tr.catalog)
-    for job in again.stage_jobs(stage):
-        again.copy_job(job)
-    out = outcomes(again, stage)
-    assert (out[("t", 0)]["lastseq"], out[("t", 0)]["rows"], out[("t", 0)]["total"]) == (2000, 1000, 1000)
-    assert (out[("t", 1)]["lastseq"], out[("t", 1)]["rows"], out[("t", 1)]["total"]) == (1999, 1000, 1000)
-    got = again.warehouse.read_target("t", t)
-    assert got.count() == 2000 and got.select("id").distinct().count() == 2000
+    again.copy_jobs(again.stage_jobs(stage))
+    assert {p: (o["rows"], o["lastseq"]) for (_, p), o in outcomes(again, stage).items()} == {
+        0: (50, 150), 1: (0, 0), 2: (0, 0)}
+    got = again.warehouse.read_target("tickets", new)
+    assert sorted(r.ticket for r in got.collect()) == list(range(3, 151, 3))
 
 
 def test_reserved_and_mixed_case_names(spark, folder):
@@ -170,16 +158,16 @@ def test_reserved_and_mixed_case_names(spark, folder):
 
 
 def test_replace_happens_once_per_stage(spark, folder):
-    src = spark.range(1, 101).select(F.col("id").cast("int").alias("id"), F.concat(F.lit("name"), F.col("id")).alias("name"))
-    s = decl("s", ("id", "INT", {"key": True}), ("name", "STRING"))
-    t = decl("t", ("id", "INT", {"key": True, "nn": True}), ("name", "STRING", {"nn": True}))
-    tr = setup(spark, folder, {"s": src}, [s, t])
-    stage = run(tr, [row("s", "t", "id", priority=100)])
+    seats = spark.createDataFrame([(21, "left"), (22, "right"), (24, "left")], "seat BIGINT, side STRING")
+    old, new = (decl(n, ("seat", "BIGINT", {"key": True}), ("side", "STRING")) for n in ("old_seats", "seats"))
+    tr = setup(spark, folder, {"old_seats": seats}, [old, new])
+    tr.warehouse.import_table("seats", spark.createDataFrame([(1, "gone")], seats.schema), new)
+    stage = run(tr, [row("old_seats", "seats", "seat", parts=2)])
+    # The jobs run again one by one: nothing is left to copy, and no part wipes the other's rows.
     for job in tr.stage_jobs(stage):
         tr.copy_job(job)
-    o = outcomes(tr, stage)[("t", 0)]
-    assert (o["state"], o["rows"], o["total"], o["lastseq"]) == ("completed", 100, 100, 100)
-    assert tr.warehouse.read_target("t", t).count() == 100
+    assert {p: o["rows"] for (_, p), o in outcomes(tr, stage).items()} == {0: 2, 1: 1}
+    assert sorted(r.seat for r in tr.warehouse.read_target("seats", new).collect()) == [21, 22, 24]
 
 
 def test_referenced_target_is_not_replaced(spark, folder):
