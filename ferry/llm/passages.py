@@ -103,8 +103,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
                           hash_windows, use=("anchors",)).select(
         "doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(
         "doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
-    repeated = windows.groupBy("hash").count().where("count > 1").select("hash")
-    covered = windows.join(repeated, "hash").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    # The negated hash is a key that the count isn't partitioned by. So the join shuffles both sides,
+    # and Spark can split the places of a very common window over tasks.
+    repeated = windows.groupBy("hash").count().where("count > 1").select(F.bitwise_not("hash").alias("key"))
+    covered = (windows.select("doc_id", "start", F.bitwise_not("hash").alias("key")).join(repeated, "key")
+               .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
 
     def remove():
         def compute(found, starts):
