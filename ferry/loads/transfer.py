@@ -27,7 +27,8 @@ from ferry.operators.rows import filter_condition, next_batch_bounds, part_of
 from ferry.plans.config import ConfigRow, read_config
 from ferry.plans.stage import plan_frame, plan_jobs
 from ferry.sources.fs import path_exists, write_text
-from ferry.sources.tables import TableFolder
+from ferry.sources.jdbc import ForeignTables
+from ferry.sources.tables import CatalogTables, TableFolder
 from ferry.spec import Catalog, TableDecl
 
 
@@ -90,13 +91,15 @@ def _now() -> dt.datetime:
 
 
 class Transfer:
-    """Plans and runs copies from a folder of sources into a warehouse.
+    """Plans and runs copies from named sources into a warehouse.
 
-    ``catalog`` declares source and target schemas; a target missing from it
+    ``sources`` finds and reads them: a folder, the session's catalog or another
+    database. ``catalog`` declares source and target schemas; a target missing from it
     takes the source's schema.
     """
 
-    def __init__(self, spark: SparkSession, sources: TableFolder, warehouse: Warehouse,
+    def __init__(self, spark: SparkSession, sources: TableFolder | CatalogTables | ForeignTables,
+                 warehouse: Warehouse,
                  catalog: Catalog, clock=_now, use_comments: bool = True):
         self.spark = spark
         self.sources = sources
@@ -120,6 +123,7 @@ class Transfer:
                    targets: list[str] | None = None) -> tuple[int, DataFrame]:
         """Open a new stage and record one pending ledger row per job."""
         rows = read_config(config) if isinstance(config, DataFrame) else list(config)
+        self.warehouse.reload_ledger()
         ledger = self.warehouse.ledger()
         jobs = plan_jobs(self.spark, rows, self.catalog, ledger, targets, self.resolve)
         ids = ledger.agg(F.max("stage_id").alias("s"), F.max("job_id").alias("j")).collect()[0]
@@ -185,8 +189,9 @@ class Transfer:
         self._jobs[job_id] = state
         return state
 
-    def _replaced_in_stage(self, stage_id: int, target: str) -> bool:
-        if (stage_id, target) in self._replaced:
+    def _replaced_in_stage(self, stage_id: int, target: str, jobs: list[int]) -> bool:
+        # Another process may have loaded other parts of the target since the ledger was read.
+        if (stage_id, target) in self._replaced or self.warehouse.holds_others(target, stage_id, jobs):
             return True
         if stage_id in self._own_stages:
             return False
@@ -280,7 +285,7 @@ class Transfer:
             for s in todo:
                 self._record(s, "failed", started, error=str(exc))
             raise CopyFailed(f"{s0.target} parts {[s.part for s in todo]} failed: {exc}") from exc
-        if s0.mode == "replace" and self._replaced_in_stage(s0.stage_id, s0.target):
+        if s0.mode == "replace" and self._replaced_in_stage(s0.stage_id, s0.target, job_ids):
             for s in todo:
                 s.replaced = True
         live: dict[int, JobState] = {}
@@ -419,9 +424,12 @@ class Transfer:
                             use_comments=self.use_comments)
         kpart = col(KEEP + PART)
         target_key = decl.key_columns[0] if decl.key_columns else None
+        loads = {p: f"{s.stage_id}-{s.job_id}-{s.batch + 1}" for p, s in writing.items()}
         existing = None
         if target_key is not None and (s0.mode == "append" or s0.replaced) and self.warehouse.has_target(s0.target):
-            existing = self.warehouse.read_target(s0.target, decl)
+            # What an interrupted attempt left of these very loads is about to be replaced.
+            existing = self.warehouse.read_target(s0.target, decl, with_load=True).where(
+                ~F.col(LOAD).isin(list(loads.values()))).drop(LOAD)
             if target_key == key:
                 # Only target keys inside this round's range can collide; the
                 # range filter lets Parquet statistics skip the other loads.
@@ -440,7 +448,6 @@ class Transfer:
         good = sorted(p for p in writing if p not in bad)
         if not good:
             return {}, bad
-        loads = {p: f"{writing[p].stage_id}-{writing[p].job_id}-{writing[p].batch + 1}" for p in good}
         obs = Observation(f"load_{s0.stage_id}_{s0.target}_{'_'.join(loads[p] for p in good)}")
         metrics = []
         for p in good:
@@ -449,7 +456,7 @@ class Transfer:
                 metrics.append(F.max(F.when(kpart == p, col(KEEP + key))).alias(f"t{p}"))
         payload = (conformed.where(kpart.isin(good)).observe(obs, *metrics)
                    .select(*[col(c) for c in target_columns(conformed)],
-                           _lookup(loads, kpart).alias(LOAD)))
+                           _lookup({p: loads[p] for p in good}, kpart).alias(LOAD)))
         replace = s0.mode == "replace" and not s0.replaced
         self.warehouse.write_loads(s0.target, payload, replace)
         if replace:

@@ -84,6 +84,12 @@ class Warehouse:
                     col(LOAD).startswith(f"{stage_id}-")).drop(LOAD)
         raise LookupError(f"stage {stage_id} put no rows into {name}")
 
+    def holds_others(self, name: str, stage_id: int, jobs: list[int]) -> bool:
+        """True when the published version has rows that other jobs of the stage than ``jobs`` wrote."""
+        mine = tuple(f"{LOAD}={stage_id}-{job}-" for job in jobs)
+        return any(load.startswith(f"{LOAD}={stage_id}-") and not load.startswith(mine)
+                   for load in list_names(self.spark, self.target_path(name)))
+
     def write_load(self, name: str, rows: DataFrame, load_id: str, replace: bool) -> None:
         """Commit one batch; ``replace`` leaves it as the target's only load."""
         self.write_loads(name, rows.withColumn(LOAD, F.lit(load_id)), replace)
@@ -155,6 +161,10 @@ class Warehouse:
             return self._stored
         return self._stored.unionByName(self.spark.createDataFrame(self._appended, FULL_LEDGER_SCHEMA))
 
+    def reload_ledger(self) -> None:
+        """Read the stored ledger again when it is next needed, other writers' rows included."""
+        self._stored, self._appended = None, []
+
     def append_ledger(self, rows: list[dict]) -> None:
         """Durably append ledger rows (one small file) before anything relies on them."""
         if not rows:

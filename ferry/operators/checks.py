@@ -150,9 +150,11 @@ def violation_flags(conformed: DataFrame, target: TableDecl, key: str | None,
     for c in target.columns:
         if c.ref_table and c.name in parents:
             name = f"__ref_{c.name}"
+            # As arrays, the distinct parents aren't partitioned by the join's key. So the join shuffles
+            # both sides, and Spark can split the rows of a parent that very many rows refer to.
             pk = (parents[c.name].select(col(c.name).alias(name)).where(F.col(name).isNotNull())
-                  .distinct().withColumn(name + "_hit", F.lit(True)))
-            df = df.join(pk, col(c.name) == F.col(name), "left").drop(name)
+                  .distinct().select(F.array(name).alias(name), F.lit(True).alias(name + "_hit")))
+            df = df.join(pk, F.array(col(c.name)) == F.col(name), "left").drop(name)
             flags[f"reference:{c.name}"] = col(c.name).isNotNull() & F.col(name + "_hit").isNull()
     payload = [x for x in conformed.columns]
     return df.select(*[col(x) for x in payload], *[v.alias(k) for k, v in flags.items()])

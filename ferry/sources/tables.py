@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ferry.sources.fs import list_names, path_exists
 
@@ -22,7 +23,7 @@ class TableFolder:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._names: dict[str, str] | None = None
-        self._frames: dict[str, DataFrame] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def _listing(self) -> dict[str, str]:
         if self._names is None:
@@ -51,11 +52,36 @@ class TableFolder:
         return f"{self.folder}/{stored}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The table as a lazy DataFrame; the footer schema is read once per name."""
+        """The table as a lazy DataFrame over the files that it has now.
+
+        The footer schema is read once per name.
+        """
         path = self.path(name)
-        if path not in self._frames:
-            self._frames[path] = self.spark.read.parquet(path)
-        return self._frames[path]
+        if path not in self._schemas:
+            self._schemas[path] = self.spark.read.parquet(path).schema
+        return self.spark.read.schema(self._schemas[path]).parquet(path)
+
+
+class CatalogTables:
+    """Tables and views of the session's catalog, as sources of copies.
+
+    ``database`` qualifies the names; without it they resolve as in SQL.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        self.spark = spark
+        self.database = database
+
+    def _full_name(self, name: str) -> str:
+        return ".".join(f"`{part.replace('`', '``')}`" for part in (self.database, name) if part)
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._full_name(name))
+
+    def read(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise UnknownTable(f"no table named {name!r} in the catalog")
+        return self.spark.table(self._full_name(name))
 
 
 def scan_table(spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:

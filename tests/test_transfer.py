@@ -8,11 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ferry.loads.quarantine import backfill_missing_keys
 from ferry.loads.transfer import CopyFailed, StageFailed, Transfer, UnknownJob
 from ferry.loads.warehouse import Warehouse
 from ferry.plans.config import ConfigRow
 from ferry.sources.fs import list_names
-from ferry.sources.tables import TableFolder, UnknownTable
+from ferry.sources.jdbc import ForeignTables
+from ferry.sources.tables import CatalogTables, TableFolder, UnknownTable
 from ferry.spec import Catalog, ColumnDecl, TableDecl
 
 
@@ -304,3 +306,69 @@ def test_batches_do_not_read_the_source_again(spark, folder):
     assert read and not any("/src/" in path for path in read)
     assert sorted(r.crate for r in tr.warehouse.read_target("crates", new).collect()) == list(range(1, 401))
     assert list_names(spark, f"{folder}/wh/staged") == []
+
+
+def test_two_writers_load_the_parts_of_one_replace(spark, folder):
+    lamps = spark.range(1, 11).select(F.col("id").alias("lamp"))
+    old, new = (decl(n, ("lamp", "BIGINT", {"key": True})) for n in ("old_lamps", "lamps"))
+    tr = setup(spark, folder, {"old_lamps": lamps}, [old, new])
+    stage, _ = tr.plan_stage([row("old_lamps", "lamps", "lamp", parts=2)])
+    # Both know the ledger as it was before either of them loaded its part.
+    other = Transfer(spark, tr.sources, Warehouse(spark, tr.warehouse.root), tr.catalog)
+    first, second = other.stage_jobs(stage)
+    tr.copy_job(first)
+    other.copy_job(second)
+    assert sorted(r.lamp for r in tr.warehouse.read_target("lamps", new).collect()) == list(range(1, 11))
+
+
+def test_load_left_by_a_crash_is_replaced(spark, folder):
+    old, new = (decl(n, ("lamp", "BIGINT", {"key": True})) for n in ("old_lamps", "lamps"))
+    tr = setup(spark, folder, {"old_lamps": spark.range(1, 6).toDF("lamp")}, [old, new])
+    stage, _ = tr.plan_stage([row("old_lamps", "lamps", "lamp", trunc=False)])
+    job = tr.stage_jobs(stage)[0]
+    tr.warehouse.write_load("lamps", spark.range(1, 4).toDF("lamp"), f"{stage}-{job}-1", replace=False)
+    assert tr.copy_job(job).state == "completed"
+    assert sorted(r.lamp for r in tr.warehouse.read_target("lamps", new).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_next_stage_finds_files_added_since(spark, folder):
+    old, new = (decl(n, ("lamp", "BIGINT", {"key": True})) for n in ("old_lamps", "lamps"))
+    tr = setup(spark, folder, {"old_lamps": spark.range(1, 6).toDF("lamp")}, [old, new])
+    config = [row("old_lamps", "lamps", "lamp", trunc=False)]
+    run(tr, config)
+    spark.range(6, 9).toDF("lamp").write.mode("append").parquet(f"{folder}/src/old_lamps.parquet")
+    run(tr, config)
+    assert sorted(r.lamp for r in tr.warehouse.read_target("lamps", new).collect()) == list(range(1, 9))
+
+
+def test_copy_from_a_catalog_table(spark, folder):
+    spark.range(1, 6).toDF("lamp").createOrReplaceTempView("catalog_lamps")
+    old, new = (decl(n, ("lamp", "BIGINT", {"key": True})) for n in ("catalog_lamps", "lamps"))
+    tr = Transfer(spark, CatalogTables(spark), Warehouse(spark, f"{folder}/wh"), Catalog({d.name: d for d in (old, new)}))
+    run(tr, [row("catalog_lamps", "lamps", "lamp", parts=2, condition="lamp <> 4")])
+    assert sorted(r.lamp for r in tr.warehouse.read_target("lamps", new).collect()) == [1, 2, 3, 5]
+    with pytest.raises(UnknownTable):
+        CatalogTables(spark).read("no_lamps")
+
+
+def test_readers_of_a_foreign_table_share_its_rows(spark):
+    foreign = ForeignTables(spark, "jdbc:none:", {"lamps": "lamp", "notes": None}, parts=3)
+    views = [c.replace('"lamp"', "lamp").replace("MOD(", "mod(") for c in foreign.predicates("lamps")]
+    rows = spark.range(-9, 10).toDF("lamp").unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS lamp"))
+    assert len(views) == 3 and sum(rows.where(v).count() for v in views) == rows.count()
+    assert foreign.predicates("notes") == ["1=1"]
+    assert foreign.exists("notes") and not foreign.exists("other")
+
+
+def test_copy_goes_on_above_a_backfill(spark, folder):
+    lamps = spark.range(1, 6).selectExpr("id AS lamp", "1 AS version")
+    old = decl("old_lamps", ("lamp", "BIGINT", {"key": True}), ("version", "INT"))
+    new = decl("lamps", ("lamp", "BIGINT", {"key": True}))
+    tr = setup(spark, folder, {"old_lamps": lamps}, [old, new])
+    config = row("old_lamps", "lamps", "lamp", parts=2, trunc=False)
+    assert backfill_missing_keys(tr, config, {}, "version").where("inserted").count() == 5
+    spark.range(6, 9).selectExpr("id AS lamp", "1 AS version").write.mode("append").parquet(
+        f"{folder}/src/old_lamps.parquet")
+    stage = run(tr, [config])
+    assert {o["state"] for o in outcomes(tr, stage).values()} == {"completed"}
+    assert sorted(r.lamp for r in tr.warehouse.read_target("lamps", new).collect()) == list(range(1, 9))
