@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings through a pruned neighbour graph.
+"""Near-duplicate embeddings by an exact comparison of blocks.
 
-Vectors of one label are dealt to overlapping clusters around sampled pivots. Each cluster builds
-its part of the graph: every vector keeps near neighbours in different directions (robust pruning).
-The parts' adjacency lists are united. Each vector then searches the cluster it is closest to: a
-greedy walk from the cluster's medoid, which widens over all neighbours that lie within range.
-Every link is checked with its cosine in double precision.
+Vectors of one label and length are dealt to cells, each to the sampled pivot that it is nearest to,
+and cells are cut into blocks of bounded size. Two blocks are compared vector by vector, in double
+precision. Only vectors that can reach the other's cell take part: one that lies further from the
+plane halfway between both pivots than near duplicates lie apart has none beyond it. So no link is
+missed, and no task grows with the table or with a group of near duplicates.
 """
 
 from __future__ import annotations
@@ -18,71 +18,36 @@ from ferry.llm.components import connected_components
 from ferry.llm.texts import durable
 
 COSINE = 0.98
-#: Vectors for each pivot, the most pivots, and the clusters that a vector belongs to.
-CLUSTER_ROWS = 1000
+#: Vectors for each pivot, about the most pivots, and about the most vectors of a block.
+CELL_ROWS = 2048
 MAX_PIVOTS = 4096
-OVERLAP = 4
-#: Neighbours that pruning chooses from, and those that it keeps; how much nearer to a kept
-#: neighbour a candidate must be to be left out.
-CANDIDATES, DEGREE, ALPHA = 48, 16, 1.2
-#: The search goes on from vectors this far below the wanted cosine.
-SLACK = 0.03
-
-
-def prune(vectors: np.ndarray, nodes: np.ndarray, near: np.ndarray) -> np.ndarray:
-    """Up to DEGREE of the candidates ``near`` (nearest first) of each node, padded with -1."""
-    rows = np.arange(len(nodes))
-    around = vectors[near]
-    away = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("bkd,bd->bk", around, vectors[nodes])))
-    alive = near != nodes[:, None]
-    kept = np.full((len(nodes), DEGREE), -1)
-    for i in range(DEGREE):
-        first = alive.argmax(1)
-        some = alive[rows, first]
-        if not some.any():
-            break
-        kept[some, i] = near[rows, first][some]
-        between = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("bkd,bd->bk", around, around[rows, first])))
-        alive &= ALPHA * between > away
-        alive[rows, first] = False
-    return kept
-
-
-def build_graph(vectors: np.ndarray) -> np.ndarray:
-    """Pruned neighbours of each vector of a cluster, as positions, padded with -1."""
-    n, most = len(vectors), min(CANDIDATES, len(vectors))
-    rng, lists = np.random.default_rng(0), []
-    for at in range(0, n, 512):
-        nodes = np.arange(at, min(n, at + 512))
-        close = vectors[nodes] @ vectors.T
-        near = np.argpartition(-close, most - 1, axis=1)[:, :most]
-        near = np.concatenate([near, rng.integers(0, n, (len(nodes), 8))], 1)  # ways to far parts
-        order = np.argsort(-np.take_along_axis(close, near, 1), axis=1, kind="stable")
-        lists.append(prune(vectors, nodes, np.take_along_axis(near, order, 1)))
-    return np.concatenate(lists)
-
-
-def search(query: int, medoid: int, vectors: np.ndarray, graph: list[np.ndarray],
-           cosine: float) -> np.ndarray:
-    """Positions of the vectors within ``cosine`` of a query that the graph leads to."""
-    target, at = vectors[query], medoid
-    best = vectors[at] @ target
-    while len(graph[at]):
-        close = vectors[graph[at]] @ target
-        if close.max() <= best:
-            break
-        at, best = graph[at][close.argmax()], close.max()
-    seen = np.zeros(len(vectors), bool)
-    front = np.unique([query, at])  # the query is a part of the graph too
-    seen[front] = True
-    while len(front):
-        found = np.unique(np.concatenate([graph[i] for i in front]))
-        found = found[~seen[found]]
-        seen[found] = True
-        front = found[vectors[found] @ target >= cosine - SLACK]
-    seen[query] = False
-    reached = np.flatnonzero(seen)
-    return reached[vectors[reached] @ target >= cosine]
+BLOCK_ROWS = 4096
+#: Vectors that are compared with a block, or with the pivots, at a time.
+STEP = 512
+
+
+def compare(left: np.ndarray, right: np.ndarray, cosine: float, same: bool) -> np.ndarray:
+    """Whether each vector of ``left`` links with each of ``right``; each pair once if they're the ``same``."""
+    links = np.empty((len(left), len(right)), bool)
+    for at in range(0, len(left), STEP):
+        near = left[at:at + STEP] @ right.T >= cosine
+        links[at:at + STEP] = np.triu(near, at + 1) if same else near
+    return links
+
+
+def join_links(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of ``links`` the first row that links lead to, -1 without links."""
+    across = np.ascontiguousarray(links.T)
+    of_row, of_column = np.full(len(links), -1), np.full(len(across), -1)
+    for first in np.flatnonzero(links.any(1)):
+        front = np.array([first] if of_row[first] < 0 else [], int)
+        of_row[front] = first
+        while len(front):
+            columns = np.flatnonzero(links[front].any(0) & (of_column < 0))
+            of_column[columns] = first
+            front = np.flatnonzero(across[columns].any(0) & (of_row < 0))
+            of_row[front] = first
+    return of_row, of_column
 
 
 def _unit(column: pd.Series) -> np.ndarray:
@@ -93,77 +58,94 @@ def _unit(column: pd.Series) -> np.ndarray:
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """One row for each row of ``vectors`` (vec_id, embedding, label) with its links.
 
-    n_links: other vectors found with a cosine of ``cosine`` or more; component_id: the smallest
+    n_links: other vectors with a cosine of ``cosine`` or more; component_id: the smallest
     vec_id reachable by links, itself included; kept: whether that is the row's own. Only vectors of
     equal label link. Without a label, and as vectors that are null, empty, zero or hold a null, NaN
-    or infinite number, rows link with nothing. Equal vectors are searched once. Repeated rows
+    or infinite number, rows link with nothing. Equal vectors are compared once. Repeated rows
     count as vectors of their own. Vectors of different lengths never link. Other columns aren't read.
     """
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     usable = F.coalesce(F.col("label").isNotNull() & (squares > 0) & (squares < float("inf")), F.lit(False))
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label",
                           usable.alias("usable"))
-    valid = rows.where("usable").withColumn("size", F.size("embedding"))
-    classes = durable(valid.groupBy("label", "size", "embedding").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    members = durable(_clustered(classes))
-    lists = members.groupBy("label", "size", "cluster").applyInPandas(_part_of_graph, "id long, near array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    valid = rows.where("usable")
+    classes = durable(valid.groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies")).select(
+        "*", F.monotonically_increasing_id().alias("key"), F.xxhash64("label", F.size("embedding")).alias("kind")))
 
     def find(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("id")
-        unit, ids, copies = _unit(part.embedding), part.id.to_numpy(), part.copies.to_numpy()
-        place = {v: i for i, v in enumerate(ids.tolist())}
-        near = [np.array([place[v] for v in own if v in place], int) for own in part.near]
-        medoid = int((unit @ unit.mean(0)).argmax())
-        out = []
-        for query in np.flatnonzero(part.home.to_numpy()):
-            links = search(query, medoid, unit, near, cosine)
-            beside = near[query][unit[near[query]] @ unit[query] >= cosine]
-            out.append((ids[query], copies[links].sum(), ids[beside].tolist()))
-        return pd.DataFrame(out, columns=["id", "others", "beside"])
-
-    found = durable(members.join(united, "id").groupBy("label", "size", "cluster").applyInPandas(
-        find, "id long, others long, beside array<long>"))
-    groups = connected_components(found.select(F.col("id").alias("a"), F.explode("beside").alias("b")))
-    classes = (classes.join(found.select("id", "others"), "id")
-               .join(groups, F.col("id") == F.col("node"), "left")
-               .select("label", "embedding", (F.col("copies") - 1 + F.col("others")).alias("n_links"),
-                       F.coalesce("component", "id").alias("component_id")))
+        same = part.low.iat[0] == part.high.iat[0]
+        left, right = part[part.block == part.low], part[part.block == part.high]
+        out = pd.DataFrame({"key": [], "others": [], "root": []}, dtype="int64")
+        if left.empty or right.empty:
+            return out
+        links = compare(_unit(left.embedding), _unit(right.embedding), cosine, same)
+        if not links.any():
+            return out
+        keys, ahead, behind = left.key.to_numpy(), [], np.zeros(len(right), np.int64)
+        for at in range(0, len(left), STEP):
+            ahead.append(links[at:at + STEP] @ right.copies.to_numpy())
+            behind += left.copies.to_numpy()[at:at + STEP] @ links[at:at + STEP]
+        found = pd.DataFrame({"key": np.concatenate([keys, right.key]), "others": np.concatenate([*ahead, behind]),
+                              "root": np.concatenate(join_links(links))})
+        found = found[found.root >= 0]
+        return found.assign(root=keys[found.root])
+
+    found = durable(_pairs_of_blocks(classes, cosine).groupBy("kind", "low", "high").applyInPandas(
+        find, "key long, others long, root long"))
+    groups = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    classes = (classes.join(found.groupBy("key").agg(F.sum("others").alias("others")), "key", "left")
+               .join(groups, F.col("key") == F.col("node"), "left")
+               .withColumn("component", F.coalesce("component", "key")))
+    classes = classes.join(classes.groupBy("component").agg(F.min("id").alias("component_id")), "component").select(
+        "label", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component_id")
     linked = valid.join(classes, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where("NOT usable").select("vec_id", F.lit(0).cast("long"), "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _clustered(classes: DataFrame) -> DataFrame:
-    """``classes`` in each of their OVERLAP nearest clusters; home marks the nearest."""
-    wanted = max(1, min(MAX_PIVOTS, classes.count() // CLUSTER_ROWS))
-    spread = F.xxhash64(F.lit("pivot"), "id")
-    sampled = classes.orderBy(spread, "id").limit(wanted).select("embedding").collect()
+def _pairs_of_blocks(classes: DataFrame, cosine: float) -> DataFrame:
+    """``classes`` with their block, once for each pair of blocks (low, high) that they take part in."""
+    share = min(1 / CELL_ROWS, MAX_PIVOTS / max(1, classes.count()))
+    spread = F.pmod(F.xxhash64(F.lit("pivot"), "embedding"), F.lit(1 << 30)) / float(1 << 30)
     pivots: dict[int, list] = {}
-    for row in sampled:
-        pivots.setdefault(len(row.embedding), []).append(row.embedding)
-    # At most MAX_PIVOTS vectors, whatever the number of rows.
+    for row in classes.where(spread < share).select("kind", "embedding").collect():
+        pivots.setdefault(row.kind, []).append(row.embedding)
+    # About MAX_PIVOTS vectors, whatever the number of rows.
     shared = classes.sparkSession.sparkContext.broadcast({k: np.array(v) for k, v in pivots.items()})
+    apart = np.sqrt(max(0.0, 2 - 2 * cosine))
 
     def deal(parts):
         units = {k: v / np.linalg.norm(v, axis=1, keepdims=True) for k, v in shared.value.items()}
         for part in parts:
-            for size, rows in part.groupby("size"):
-                unit = _unit(rows.embedding)
-                order = np.argsort(-(unit @ units.get(size, np.zeros((1, size))).T), axis=1)[:, :OVERLAP]
-                for rank in range(order.shape[1]):
-                    yield rows.assign(cluster=order[:, rank], home=rank == 0)
-
-    schema = "label {}, size int, embedding array<double>, id long, copies long, cluster int, home boolean"
-    return classes.mapInPandas(deal, schema.format(classes.schema["label"].dataType.simpleString()))
-
-
-def _part_of_graph(part: pd.DataFrame) -> pd.DataFrame:
-    part = part.sort_values("id")
-    ids = part.id.to_numpy()
-    near = build_graph(_unit(part.embedding))
-    return pd.DataFrame({"id": ids, "near": [ids[own[own >= 0]].tolist() for own in near]})
+            for at in range(0, len(part), STEP):
+                for kind, rows in part.iloc[at:at + STEP].groupby("kind"):
+                    if kind not in units:
+                        yield rows.assign(cell=0, reach=[[0]] * len(rows))
+                        continue
+                    close = _unit(rows.embedding) @ units[kind].T
+                    cell = close.argmax(1)
+                    between = np.sqrt(np.maximum(0, 2 - 2 * units[kind][cell] @ units[kind].T))
+                    # The distance from the plane, times that between the pivots; rounding loses no vector.
+                    reach = close.max(1, keepdims=True) - close <= apart * between + 1e-6
+                    yield rows.assign(cell=cell, reach=[np.flatnonzero(r) for r in reach])
+
+    columns = classes.select("kind", "key", "copies", "embedding")
+    placed = durable(columns.mapInPandas(
+        deal, "kind long, key long, copies long, embedding array<double>, cell long, reach array<long>"))
+    # Cells of more than one block: fewer than one for each BLOCK_ROWS vectors.
+    large = placed.groupBy("kind", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
+    own = F.broadcast(large)
+    other = F.broadcast(large.select("kind", F.col("cell").alias("to"), F.col("blocks").alias("to_blocks")))
+    number = lambda cell, block: F.col(cell) * (1 << 32) + block
+    return (placed.join(own, ["kind", "cell"], "left")
+            .withColumn("block", number("cell", F.pmod(F.xxhash64("key"), F.coalesce("blocks", F.lit(1)))))
+            .select("kind", "key", "copies", "embedding", "block", F.explode("reach").alias("to"))
+            .join(other, ["kind", "to"], "left")
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.coalesce("to_blocks", F.lit(1)) - 1)))
+            .withColumn("with", number("to", F.col("with")))
+            .select("kind", "key", "copies", "embedding", "block",
+                    F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -174,6 +174,18 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(901, 908))
 
 
+def test_links_of_a_group_spread_over_many_cells(spark):
+    rng = np.random.default_rng(5)
+    near = rng.normal(size=24) + rng.normal(size=(9000, 24)) * 0.13
+    every = np.concatenate([near, rng.normal(size=(3000, 24))])
+    every /= np.linalg.norm(every, axis=1, keepdims=True)
+    found = vectors.near_duplicates(spark.createDataFrame(
+        [(i, v.tolist(), 0) for i, v in enumerate(every)], "vec_id long, embedding array<double>, label int"))
+    n_links = [r.n_links for r in found.orderBy("vec_id").collect()]
+    assert n_links == [n - 1 for at in range(0, len(every), 1000)
+                       for n in (every[at:at + 1000] @ every.T >= 0.98).sum(1).tolist()]
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs):
     found = {r.doc_id: r for r in imatch.compare_with_edits(docs).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
