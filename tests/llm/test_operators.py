@@ -186,6 +186,15 @@ def test_links_of_a_group_spread_over_many_cells(spark):
                        for n in (every[at:at + 1000] @ every.T >= 0.98).sum(1).tolist()]
 
 
+def test_two_dense_sets_that_link_are_one_group(spark):
+    rng = np.random.default_rng(6)
+    centres = np.eye(512)[:1] + np.outer([0, 0.15], np.eye(512)[1])
+    rows = [(i, (centres[i % 2] + rng.normal(size=512) * 0.001).tolist(), 0) for i in range(140)]
+    found = vectors.near_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(139, 0)}
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs):
     found = {r.doc_id: r for r in imatch.compare_with_edits(docs).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
