@@ -3,8 +3,9 @@
 Every pair of neighbouring words of every text is hashed and joined with the places of the same
 pair in the license templates. Pairs from one copied passage share the offset between text and
 template, their diagonal, so matches are counted by diagonal. Diagonals that lie close together
-belong to one passage with words added or left out and are merged; a passage counts when it holds
-enough of its template.
+belong to one passage with words added or left out and are merged. Each merged passage is then
+verified: only places of the template that follow each other in the text too count, each once. A
+passage counts when it holds enough of its template.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -74,6 +76,22 @@ def template_pairs(spark: SparkSession) -> DataFrame:
                                        "place int, size int")
 
 
+def places_in_order(diagonals: np.ndarray, places: np.ndarray) -> int:
+    """The most template places that a passage holds in order, with small shifts between neighbours.
+
+    ``places`` has a bit for each place that matches on the diagonal of the same position.
+    """
+    held = (places[:, None] >> np.arange(64)) & 1
+    row, place = np.nonzero(held)
+    shift = diagonals[row] - diagonals.min()
+    # Of places that match one pair of the text, the last comes first, so that none follows another.
+    order = np.lexsort((-place, shift + place))
+    most = np.zeros((shift.max() + 2 * DRIFT + 1, 65), np.int8)
+    for at, to in zip(shift[order].tolist(), place[order].tolist()):
+        most[at + DRIFT, to + 1] = most[at:at + 2 * DRIFT + 1, :to + 1].max() + 1
+    return int(most.max())
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text) with the licenses that its text names.
 
@@ -97,16 +115,25 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     met = each.join(F.broadcast(template_pairs(docs.sparkSession)), "pair", "left")
     votes = met.groupBy("row", "doc_id", "n_words", "template", "label", "phrase", "size",
                         (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("template").alias("votes"))
+        F.expr("bit_or(shiftleft(1L, place))").alias("places"))
     # A phrase counts where it is whole: its diagonal is its first word.
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     joined = votes.withColumn("new", F.when(
         F.col("phrase") | F.lag("diagonal").over(order).isNull()
         | (F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT), 1).otherwise(0))
-    passages = joined.withColumn("passage", F.sum("new").over(order)).groupBy(
+    @F.pandas_udf("long")
+    def verified(passages: pd.Series) -> pd.Series:
+        return pd.Series([None if p is None else places_in_order(
+            np.array([d["diagonal"] for d in p]), np.array([d["places"] for d in p])) for p in passages], dtype="Int64")
+
+    merged = joined.withColumn("passage", F.sum("new").over(order)).groupBy(
         "row", "doc_id", "n_words", "template", "label", "phrase", "size", "passage").agg(
         F.min("diagonal").alias("start"),
-        F.least(F.lit(1.0), F.sum("votes") / F.col("size")).alias("share"))
+        F.max(F.bit_count("places")).alias("least"), F.bit_count(F.bit_or("places")).alias("most"),
+        F.collect_list(F.struct("diagonal", "places")).alias("diagonals"))
+    # One diagonal is in order by itself; others matter only with places that it lacks.
+    unsure = F.when(F.col("most") > F.col("least"), F.col("diagonals"))
+    passages = merged.withColumn("share", F.coalesce(verified(unsure), "least") / F.col("size"))
     whole = F.col("phrase") & (F.col("share") == 1)
     found = whole | (~F.col("phrase") & (F.col("share") >= LEAST_SHARE))
     labels = lambda kept: F.array_join(F.sort_array(F.collect_set(F.when(kept, F.col("label")))), ",")

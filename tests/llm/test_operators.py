@@ -135,6 +135,16 @@ def test_licenses(spark):
     assert licenses.scan_licenses(frame.where("false")).count() == 0
 
 
+def test_repeated_or_scattered_words_of_a_notice_are_no_license(spark):
+    cut = licenses.NOTICES["bsd"].split()
+    rows = ["4.0 " * 5, "4.0 " * 50, "by 4.0 4.0 cc by cc by under cc licensed under 4.0",
+            "licensed under cc by " + "4.0 " * 9, " ".join(cut[:9] + ["new"] + cut[9:16] + cut[17:])]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    found = found.orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["", "", "", "cc-by", "bsd"]
+    assert [r.score for r in found[:2]] == [0.2, 0.2]
+
+
 def test_encoding_equals_the_tokenizer(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     special = docs.sparkSession.createDataFrame([(1000, "a<|endoftext|> b  aaaaaaa  \n x", "", 0.0)], docs.schema)
