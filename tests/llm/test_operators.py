@@ -179,8 +179,7 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     usable = [(i, np.array(v) / np.linalg.norm(v), g) for i, v, g in rows[:401]]
     links = {i: [j for j, w, h in usable if j != i and g == h and v @ w >= 0.98] for i, v, g in usable}
     assert len(found) == len(rows)
-    assert all(found[i].n_links <= len(own) for i, own in links.items())
-    assert sum(found[i].n_links for i in links) >= 0.9 * sum(map(len, links.values()))
+    assert all(found[i].n_links == len(own) for i, own in links.items())
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(901, 908))
 
 
