@@ -195,6 +195,18 @@ def test_links_of_a_group_spread_over_many_cells(spark):
                        for n in (every[at:at + 1000] @ every.T >= 0.98).sum(1).tolist()]
 
 
+def test_a_large_group_is_compared_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 50)
+    blocks, deal = [], vectors._pairs_of_blocks
+    monkeypatch.setattr(vectors, "_pairs_of_blocks", lambda *a: blocks.append(deal(*a)) or blocks[0])
+    rng = np.random.default_rng(7)
+    rows = [(i, (np.ones(8) + rng.normal(size=8) * 0.01).tolist(), 0) for i in range(600)]
+    found = vectors.near_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(599, 0)}
+    assert max(r["count"] for r in blocks[0].groupBy("kind", "low", "high").count().collect()) < 200
+
+
 def test_two_dense_sets_that_link_are_one_group(spark):
     rng = np.random.default_rng(6)
     centres = np.eye(512)[:1] + np.outer([0, 0.15], np.eye(512)[1])
