@@ -22,8 +22,13 @@ from ferry.llm.texts import add_columns
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Distinct runs of text that a task remembers before it starts afresh.
-MEMORY = 100_000
+#: A word with the white space before it. Pieces end where such a run ends, and none depends on another run.
+RUNS = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
+#: A task remembers encoded runs of up to so many characters, in two generations of so many bytes.
+MEMORY_CHARS = 80
+MEMORY_BYTES = 24_000_000
+#: What an entry of the memory takes beside its characters.
+ENTRY_BYTES = 180
 #: Bytes of text encoded at once: more share the work for each rank.
 CHUNK_BYTES = 2_000_000
 
@@ -44,6 +49,9 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes = {i: bytes(bytes_of[c] for c in s) for s, i in ids.items()}
         self.bytes |= {i: s.encode() for s, i in self.special.items()}
+        self.decimal = {i: str(i) for i in self.bytes}
+        self.sizes = np.zeros(max(self.bytes) + 1, np.int64)
+        self.sizes[list(self.bytes)] = [len(b) for b in self.bytes.values()]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         self.made = np.array([ids[a + b] for a, b in pairs], np.int64)
@@ -60,11 +68,13 @@ class Vocabulary:
 
 def _distinct(places: np.ndarray) -> np.ndarray:
     places.sort()
-    return places[np.r_[True, places[1:] != places[:-1]]] if len(places) else places
+    first = np.ones(len(places), bool)
+    np.not_equal(places[1:], places[:-1], out=first[1:])
+    return places[first]
 
 
-def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Token ids of each non-empty piece."""
+def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
+    """Token ids of all pieces (at least one, none of them empty), in order."""
     # A gap of -1 after each piece keeps pairs from reaching over its end.
     raw = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
     ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
@@ -78,17 +88,17 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarra
 
     def note(at: np.ndarray) -> None:
         ranks = vocabulary.ranks(token[at], token[after[at]])
-        at, ranks = at[ranks >= 0], ranks[ranks >= 0]
-        if not len(at):
+        known = np.flatnonzero(ranks >= 0)
+        if not len(known):
             return
-        order = np.argsort(ranks, kind="stable")
-        at, ranks = at[order], ranks[order]
-        cuts = np.flatnonzero(np.diff(ranks)) + 1
-        for rank, places in zip(ranks[np.r_[0, cuts]].tolist(), np.split(at, cuts), strict=True):
+        known = known[np.argsort(ranks[known])]
+        at, ranks = at[known], ranks[known]
+        starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)], strict=True):
             if rank not in index:
                 index[rank] = []
                 heapq.heappush(active, rank)
-            index[rank].append(places)
+            index[rank].append(at[start:end])
 
     note(np.arange(n - 1))
     while active:
@@ -108,69 +118,89 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarra
         after[at] = after[gone]
         before[after[at]] = at
         previous = before[at]
-        note(_distinct(np.concatenate([previous[previous >= 0], at])))
-    live = np.flatnonzero(token != -2)
-    cuts = np.searchsorted(live, ends)
-    tokens = token[live]
-    return [tokens[a:b] for a, b in zip(np.r_[0, cuts[:-1] + 1].tolist(), cuts.tolist(), strict=True)]
+        note(np.concatenate([previous[previous >= 0], at]))
+    return token[token >= 0]
 
 
 class Codec:
-    """Encodes and decodes texts, remembering the runs of text it has met."""
+    """Encodes and decodes texts, remembering the short runs of text that it met lately."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, tuple[str, int, str]] = {}
-        names = sorted(vocabulary.special, key=len, reverse=True)
+        self.special = {name: str(i) for name, i in vocabulary.special.items()}
+        names = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        # Ids of each run, joined by commas. What an older generation holds moves to the new one when used.
+        self.known: dict[str, str] = dict(self.special)
+        self.older: dict[str, str] = {}
+        self.held = 0
+        self.changed: dict[str, str] = {}  # runs that the vocabulary can't spell, as they are decoded
 
     def runs(self, text: str) -> list[str]:
-        """The text cut before each space between two visible characters, where pieces always end.
-
-        Texts with special tokens or other white space around a space stay in one run.
-        """
-        if "\0" in text or any(name in text for name in self.vocabulary.special):
-            return [text]
+        """The text cut into runs; special tokens are runs of their own."""
+        if any(name in text for name in self.special):
+            return [run for part in self.cut.split(text)
+                    for run in ([part] if part in self.special else RUNS.findall(part))]
+        if "\0" in text:
+            return RUNS.findall(text)
+        # Almost always, single spaces stand between words.
         return text.replace(" ", "\0 ").split("\0")
 
-    def pieces(self, run: str) -> list[str]:
-        special = self.vocabulary.special
-        if not any(name in run for name in special):
-            return PIECES.findall(run)
-        return [x for part in self.cut.split(run)
-                for x in ([part] if part in special else PIECES.findall(part))]
-
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.vocabulary.bytes[i] for i in ids]).decode("utf-8", "replace")
 
     def learn(self, runs: set[str]) -> None:
-        """Encode the pieces of all runs not met before at once."""
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        cut = {run: self.pieces(run) for run in runs if run not in self.known}
-        special = self.vocabulary.special
-        pieces = sorted(set().union(*cut.values()) - special.keys())
-        ids = {name: [i] for name, i in special.items()}
+        """Encode all runs that aren't known, at once."""
+        new = [run for run in runs if run not in self.known]
+        found = {run: self.older[run] for run in new if run in self.older}
+        new = [run for run in new if run not in found]
+        # Runs after a space follow each other as in a text, so they are cut into pieces together.
+        plain = [run for run in new if run[0] == " " and not run[-1].isspace()]
+        other = [run for run in new if run[0] != " " or run[-1].isspace()]
+        pieces = PIECES.findall("".join(plain))
+        for run in other:
+            pieces += PIECES.findall(run)
         if pieces:
-            encoded = encode_pieces([p.encode() for p in pieces], self.vocabulary)
-            ids |= {p: e.tolist() for p, e in zip(pieces, encoded, strict=True)}
-        for run, parts in cut.items():
-            tokens = [i for p in parts for i in ids[p]]
-            self.known[run] = (",".join(map(str, tokens)), len(tokens), self.decode(tokens))
+            order = [*plain, *other]
+            tokens = encode_pieces([p.encode() for p in pieces], self.vocabulary)
+            ends = np.cumsum([len(run.encode()) for run in order])
+            cuts = (np.searchsorted(np.cumsum(self.vocabulary.sizes[tokens]), ends) + 1).tolist()
+            tokens = tokens.tolist()
+            decimal = [self.vocabulary.decimal[i] for i in tokens]
+            for run, start, end in zip(order, [0, *cuts], cuts):
+                found[run] = ",".join(decimal[start:end])
+            if self.decode(tokens) != "".join(order):
+                decoded = {run: self.decode(tokens[a:b]) for run, a, b in zip(order, [0, *cuts], cuts)}
+                self.changed |= {run: text for run, text in decoded.items() if run != text}
+        self.known |= found
+        self.held += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
+
+    def forget(self, runs: set[str]) -> None:
+        """Drop long runs among ``runs``, and the older generation when the newer one is full."""
+        for run in runs:
+            if len(run) > MEMORY_CHARS and run not in self.special:
+                self.held -= len(run) + len(self.known.pop(run)) + ENTRY_BYTES
+        if self.held > MEMORY_BYTES:
+            self.older, self.known, self.held = self.known, dict(self.special), 0
 
     def __call__(self, texts: list[bytes | None]) -> list[tuple[str, int, str]]:
         """(ids joined by commas, their number, decoded text) of each text."""
         whole = [(t or b"").decode("utf-8", "replace") for t in texts]
         cut = [self.runs(t) for t in whole]
         runs = set().union(*cut)
+        # Pieces can reach over a cut beside other white space.
         loose = {r for r in runs if r[-1:].isspace() or r[:1] == " " and r[1:2].isspace()}
         if loose:
-            cut = [c if loose.isdisjoint(c) else [t] for c, t in zip(cut, whole, strict=True)]
+            cut = [c if loose.isdisjoint(c) or not self.special.keys().isdisjoint(c) else RUNS.findall(t)
+                   for c, t in zip(cut, whole, strict=True)]
             runs = set().union(*cut)
+        runs.discard("")
         self.learn(runs)
-        found = [[self.known[r] for r in c if r] for c in cut]
-        return [(",".join([k[0] for k in f]), sum([k[1] for k in f]), "".join([k[2] for k in f]))
-                for f in found]
+        known = self.known
+        ids = [",".join([known[r] for r in c if r]) for c in cut]
+        decoded = ["".join([self.changed.get(r, r) for r in c] if self.changed else c) for c in cut]
+        self.forget(runs)
+        return [(i, i.count(",") + 1 if i else 0, text) for i, text in zip(ids, decoded, strict=True)]
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, digests: bool = False) -> DataFrame:
