@@ -12,12 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.texts import add_columns, bounded_sample, learnable
+from ferry.llm.texts import add_columns, bounded_sample, excerpt, learnable
 
 ORDER = 5
 BITS = 12
 UNKNOWN = "und"
-#: Labelled texts that each language's model may learn from, and the longest such text.
+#: Labelled texts that each language's model may learn from, and the characters read of each.
 TRAIN_ROWS = 600
 TRAIN_CHARS = 20_000
 #: A text is rejected when it lies this many deviations above its language's usual entropy.
@@ -107,6 +107,8 @@ class Identifier:
 
     def __call__(self, texts: list[str], classes: np.ndarray) -> tuple[list, list, list]:
         """(language, posterior, rejected) of each text."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)
         codes = [packed(t, classes) for t in texts]
         sizes = np.array([len(c) for c in codes])
         names, scores, rejected = [], [], []
@@ -134,13 +136,13 @@ class Identifier:
 def train(labelled: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CHARS) -> Identifier:
     """Models from (doc_id, text, lang), from at most about ``rows`` texts for each language.
 
-    Texts over ``chars`` characters and rows without text or lang are not learned from.
+    Of texts over ``chars`` characters as many in pieces are read. Rows without text or lang are not
+    learned from; without any labelled text no language is known, and every text is rejected.
     """
     usable = labelled.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & (F.length("text") <= chars) & F.col("text").rlike(r"\p{L}"))
-    found = bounded_sample(usable, "lang", rows).select("doc_id", "lang", "text").collect()
-    if not found:
-        raise ValueError("no labelled text to learn languages from")
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    found = bounded_sample(usable, "lang", rows).select(
+        "doc_id", "lang", excerpt("text", chars).alias("text")).collect()
     found.sort(key=lambda r: (str(r.doc_id), r.text))
     return Identifier([r.text for r in found], [r.lang for r in found])
 

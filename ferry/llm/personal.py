@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.texts import add_columns, bounded_sample
+from ferry.llm.texts import add_columns, bounded_sample, excerpt
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -28,7 +28,7 @@ MARK = re.compile(r"[0-9@]")
 
 WINDOW = 64
 HIDDEN = 16
-#: Texts with and without personal data that the network may learn from, and training steps.
+#: Texts with a digit or an @ that the network may learn from, the characters read of each, and steps.
 TRAIN_ROWS = 1500
 TRAIN_CHARS = 20_000
 STEPS = 250
@@ -260,12 +260,12 @@ def all_spans(text: str, marked: list[Span]) -> tuple[list[Span], list[Span]]:
 def train(docs: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CHARS) -> Tagger:
     """A network that learns from the spans that the patterns label in (doc_id, text).
 
-    Card numbers are learned by their shape, which a check digit doesn't show. It learns from at most about ``rows`` texts of up to ``chars`` characters that hold a digit or
-    an @; without any such text it marks nothing.
+    Card numbers are learned by their shape, which a check digit doesn't show. It learns from at most
+    about ``rows`` texts that hold a digit or an @, and of texts over ``chars`` characters from as many
+    in pieces. Without any such text it marks nothing.
     """
-    usable = docs.select("doc_id", "text").where(
-        (F.length("text") <= chars) & F.col("text").rlike("[0-9@]")).withColumn("all", F.lit(1))
-    found = sorted(bounded_sample(usable, "all", rows).select("doc_id", "text").collect(),
+    usable = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")).withColumn("all", F.lit(1))
+    found = sorted(bounded_sample(usable, "all", rows).select("doc_id", excerpt("text", chars).alias("text")).collect(),
                    key=lambda r: (str(r.doc_id), r.text))
     tagger, classes = Tagger(), character_classes()
     if not found:

@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.texts import add_columns, bounded_sample, durable, learnable
+from ferry.llm.texts import add_columns, bounded_sample, durable, excerpt, learnable
 
 WIDTH, STEP, DEPTH, FILTERS = 16, 8, 6, 24
 THRESHOLD = 0.3
-#: Labelled texts of each class to learn from, the longest such text, and passes over them.
+#: Labelled texts of each class to learn from, the characters read of each, and passes over them.
 TRAIN_ROWS = 1200
 TRAIN_CHARS = 20_000
 EPOCHS = 12
@@ -103,17 +103,19 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CHARS) -> Network:
     """A network from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
-    It learns from about ``rows`` texts of each class at most. Texts over ``chars`` characters and
-    rows without text or label are not learned from.
+    It learns from about ``rows`` texts of each class at most, and of texts over ``chars`` characters
+    from as many in pieces. Rows without text or label are not learned from; without any labelled text
+    all texts score about the same.
     """
-    short = docs.where(F.length("text") <= chars)
+    filled = docs.where("text IS NOT NULL")
     # Ids are matched and chosen first, so that only the chosen texts ever move.
-    usable = durable(short.select("doc_id").join(
+    usable = durable(filled.select("doc_id").join(
         labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id"))
     chosen = bounded_sample(usable, "quality", rows).distinct()
-    found = short.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").collect()
+    found = filled.join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", "quality", excerpt("text", chars).alias("text")).collect()
     if not found:
-        raise ValueError("no labelled text to learn quality from")
+        return Network()
     found.sort(key=lambda r: (str(r.doc_id), r.text))
     share = usable.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     network = Network()

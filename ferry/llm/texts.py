@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -77,6 +77,14 @@ def bounded_sample(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> Da
     return df.join(counts, by).where(spread < F.col("_share")).drop("_share")
 
 
+def excerpt(text: str, chars: int, pieces: int = 8) -> Column:
+    """The text, or of one over ``chars`` characters as many in pieces spread evenly over it."""
+    size, piece = F.length(text), chars // pieces
+    starts = [(F.floor((size - piece) / (pieces - 1) * i) + 1).cast("int") for i in range(pieces)]
+    spread = F.concat_ws(" ", *(F.substring(text, start, F.lit(piece)) for start in starts))
+    return F.when(size > chars, spread).otherwise(F.col(text))
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder."""
     spark: SparkSession = df.sparkSession
