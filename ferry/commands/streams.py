@@ -8,6 +8,7 @@ checkpoint. Checkpoints live in the shared warehouse folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.commands.context import Tables
 from ferry.loads.warehouse import Warehouse
@@ -24,7 +25,8 @@ def stream_movements_sync(spark: SparkSession, tables_dir: str, work_dir: str |
     wh = Warehouse(spark, work_dir or new_work_dir(spark, "stream"))
     cfg = t.config_row(DEST_VOID)
     decl = t.catalog.get(DEST_VOID)
-    stream = read_stream(spark, tables_dir, MOVEMENTS, t.read(MOVEMENTS).schema)
+    # Copies start after key 0, so sentinel and missing keys are left out here too.
+    stream = read_stream(spark, tables_dir, MOVEMENTS, t.read(MOVEMENTS).schema).where(F.col(cfg.pkey) > 0)
     q = stream_copy(spark, stream, wh, DEST_VOID, decl, f"{wh.root}/checkpoints/{DEST_VOID}",
                     condition=cfg.condition, source_decl=t.catalog.get(MOVEMENTS))
     q.awaitTermination()

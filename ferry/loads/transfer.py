@@ -10,8 +10,12 @@ batch bounds and ledger rows do.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import ExitStack
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +30,7 @@ from ferry.operators.ledger import latest_jobs, ledger_consistency, transfer_rep
 from ferry.operators.rows import filter_condition, next_batch_bounds, part_of
 from ferry.plans.config import ConfigRow, read_config
 from ferry.plans.stage import plan_frame, plan_jobs
-from ferry.sources.fs import path_exists, write_text
+from ferry.sources.fs import path_exists, read_text, write_text
 from ferry.sources.jdbc import ForeignTables
 from ferry.sources.tables import CatalogTables, TableFolder
 from ferry.spec import Catalog, TableDecl
@@ -85,6 +89,11 @@ class JobState:
     replaced: bool
     base_us: int = 0
 
+    @property
+    def version(self) -> str:
+        """The version of a replaced target that all jobs of the stage write together."""
+        return f"stage-{self.stage_id}"
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -108,11 +117,25 @@ class Transfer:
         self.clock = clock
         self.use_comments = use_comments
         self.new_targets: set[str] = set()
-        # This object is the ledger's one writer: it keeps the state of the
-        # jobs it touched and the stages it planned instead of re-reading them.
+        # A job has one writer at a time, so the state of the jobs that this object
+        # touched and the stages it planned are kept instead of re-read.
         self._jobs: dict[int, JobState] = {}
         self._own_stages: set[int] = set()
-        self._replaced: set[tuple[int, str]] = set()
+
+    def worker(self) -> Transfer:
+        """Another transfer over the same sources and warehouse, to run jobs in a thread of its own.
+
+        It has a session of its own, as conversions change session settings while they are parsed.
+        """
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        sources = copy(self.sources)
+        sources.spark = session
+        other = Transfer(session, sources, self.warehouse.beside(session), self.catalog, self.clock, self.use_comments)
+        other.new_targets = self.new_targets
+        return other
 
     def allow_new_target(self, name: str) -> None:
         """Let a copy create ``name``, an undeclared target, with the source's schema."""
@@ -130,8 +153,9 @@ class Transfer:
         stage_id = max(int(ids["s"] or 0), self.warehouse_stage_max()) + 1
         first_job = int(ids["j"] or 0) + 1
         now = self.clock()
-        write_text(self.spark, f"{self.warehouse.root}/stages/{stage_id}.json",
-                   f'{{"stage_id": {stage_id}, "stage_ts": "{now.isoformat()}"}}\n')
+        held = {t: self.warehouse.load_ids(t) for t in sorted({j.row.target for j in jobs})}
+        write_text(self.spark, self._stage_file(stage_id),
+                   json.dumps({"stage_id": stage_id, "stage_ts": now.isoformat(), "held": held}) + "\n")
         self._own_stages.add(stage_id)
         pending = []
         for i, j in enumerate(jobs):
@@ -160,6 +184,14 @@ class Transfer:
             return TableDecl(name, ())
         return None
 
+    def _stage_file(self, stage_id: int) -> str:
+        return f"{self.warehouse.root}/stages/{stage_id}.json"
+
+    def _held_before(self, stage_id: int) -> dict[str, list[str]]:
+        """Loads that the stage's targets held when it was planned."""
+        path = self._stage_file(stage_id)
+        return json.loads(read_text(self.spark, path)).get("held", {}) if path_exists(self.spark, path) else {}
+
     def warehouse_stage_max(self) -> int:
         path = f"{self.warehouse.root}/stages"
         if not path_exists(self.spark, path):
@@ -169,8 +201,11 @@ class Transfer:
 
     # ---- ledger state ---------------------------------------------------
     def _job_state(self, job_id: int) -> JobState:
-        if job_id in self._jobs:
-            return self._jobs[job_id]
+        if job_id not in self._jobs:
+            self._jobs[job_id] = self._read_job(job_id)
+        return self._jobs[job_id]
+
+    def _read_job(self, job_id: int) -> JobState:
         hist = self.warehouse.ledger().where(F.col("job_id") == F.lit(job_id))
         rows = latest_jobs(hist).collect()
         if not rows:
@@ -178,7 +213,7 @@ class Transfer:
         r = rows[0].asDict()
         first = hist.where(F.col("source").isNotNull()).orderBy("seq").limit(1).collect()
         opts = first[0].asDict() if first else r
-        state = JobState(
+        return JobState(
             job_id=job_id, stage_id=r["stage_id"], target=r["target"], part=r["part"],
             seq=r["seq"], state=r["state"], lastseq=int(r["lastseq"] or 0), rows=int(r["rows"] or 0),
             total=r["total"], elapsed_us=r["elapsed_us"], ts=r["ts"], stage_ts=r["stage_ts"],
@@ -186,20 +221,6 @@ class Transfer:
             condition=opts["condition"], batchsize=opts["batchsize"],
             start_after=int(opts["start_after"] or 0), run_order=opts["run_order"],
             batch=int(r["batch"] or 0), replaced=bool(r["replaced"]))
-        self._jobs[job_id] = state
-        return state
-
-    def _replaced_in_stage(self, stage_id: int, target: str, jobs: list[int]) -> bool:
-        # Another process may have loaded other parts of the target since the ledger was read.
-        if (stage_id, target) in self._replaced or self.warehouse.holds_others(target, stage_id, jobs):
-            return True
-        if stage_id in self._own_stages:
-            return False
-        hit = (self.warehouse.ledger()
-               .where((F.col("stage_id") == stage_id) & (F.col("target") == target)
-                      & F.coalesce(F.col("replaced"), F.lit(False)))
-               .limit(1).collect())
-        return bool(hit)
 
     def _record(self, s: JobState, state: str, started: dt.datetime, error: str | None = None) -> None:
         s.seq += 1
@@ -213,8 +234,6 @@ class Transfer:
             parts=s.parts, mode=s.mode, condition=s.condition, batchsize=s.batchsize,
             start_after=s.start_after, run_order=s.run_order, batch=s.batch, replaced=s.replaced,
             error=error)])
-        if s.replaced:
-            self._replaced.add((s.stage_id, s.target))
 
     # ---- declared tables -----------------------------------------------
     def target_decl(self, target: str, source_df: DataFrame) -> TableDecl:
@@ -285,7 +304,7 @@ class Transfer:
             for s in todo:
                 self._record(s, "failed", started, error=str(exc))
             raise CopyFailed(f"{s0.target} parts {[s.part for s in todo]} failed: {exc}") from exc
-        if s0.mode == "replace" and self._replaced_in_stage(s0.stage_id, s0.target, job_ids):
+        if s0.mode == "replace" and s0.version in self.warehouse.versions(s0.target):
             for s in todo:
                 s.replaced = True
         live: dict[int, JobState] = {}
@@ -339,17 +358,28 @@ class Transfer:
                         self._record(s, "running", started)
             if not batched:
                 break
-        if s0.mode == "replace" and not s0.replaced and not errors:
-            # Every part finished without a row: only now is the target known to be empty.
-            self.warehouse.empty_target(s0.target, decl)
-            for s in todo:
-                s.replaced = True
+        # Only when all parts are done and none had a row is a replaced target known to be empty. The
+        # second look is for workers that end at the same moment and miss each other in the first.
+        if not errors:
+            self._empty_if_done(s0, decl, job_ids)
         for s in [*finished, *live.values()]:
             self._record(s, "completed", started)
+        if not errors:
+            self._empty_if_done(s0, decl, [])
         if errors:
             raise CopyFailed(f"{s0.target}: {errors[0]}")
         return states
 
+    def _empty_if_done(self, s: JobState, decl: TableDecl, ending: list[int]) -> None:
+        """Empty a replaced target if no job of its stage wrote a row and all but ``ending`` are completed."""
+        if s.mode != "replace" or s.version in self.warehouse.versions(s.target):
+            return
+        self.warehouse.reload_ledger()
+        jobs = latest_jobs(self.warehouse.ledger().where(
+            (F.col("stage_id") == s.stage_id) & (F.col("target") == s.target)))
+        if jobs.where((F.col("state") != "completed") & ~F.col("job_id").isin(ending)).isEmpty():
+            self.warehouse.empty_target(s.target, decl, s.version)
+
     def _commit_apart(self, writing: dict[int, JobState], rows: DataFrame, decl: TableDecl,
                       source_decl: TableDecl | None, group: list[JobState], bounds: dict[int, int] | None):
         """Commit each part by itself, so that one that raises fails alone."""
@@ -426,9 +456,12 @@ class Transfer:
         target_key = decl.key_columns[0] if decl.key_columns else None
         loads = {p: f"{s.stage_id}-{s.job_id}-{s.batch + 1}" for p, s in writing.items()}
         existing = None
-        if target_key is not None and (s0.mode == "append" or s0.replaced) and self.warehouse.has_target(s0.target):
+        replace = s0.mode == "replace"
+        stored = s0.version in self.warehouse.versions(s0.target) if replace else self.warehouse.has_target(s0.target)
+        if target_key is not None and stored:
             # What an interrupted attempt left of these very loads is about to be replaced.
-            existing = self.warehouse.read_target(s0.target, decl, with_load=True).where(
+            existing = self.warehouse.read_target(
+                s0.target, decl, with_load=True, version=s0.version if replace else None).where(
                 ~F.col(LOAD).isin(list(loads.values()))).drop(LOAD)
             if target_key == key:
                 # Only target keys inside this round's range can collide; the
@@ -457,8 +490,7 @@ class Transfer:
         payload = (conformed.where(kpart.isin(good)).observe(obs, *metrics)
                    .select(*[col(c) for c in target_columns(conformed)],
                            _lookup({p: loads[p] for p in good}, kpart).alias(LOAD)))
-        replace = s0.mode == "replace" and not s0.replaced
-        self.warehouse.write_loads(s0.target, payload, replace)
+        self.warehouse.write_loads(s0.target, payload, replace, s0.version)
         if replace:
             for g in group:
                 g.replaced = True
@@ -487,20 +519,56 @@ class Transfer:
         """Progress per target of a stage, also while some of its jobs still wait."""
         return transfer_report(latest_jobs(self.warehouse.ledger().where(F.col("stage_id") == stage_id)))
 
-    def run_jobs(self, stage_id: int, skip_completed: bool = False, skip: set[int] | None = None) -> DataFrame:
-        """Run the stage's jobs in run order; a failed job does not stop the others."""
-        first: BaseException | None = None
+    def run_jobs(self, stage_id: int, skip_completed: bool = False, skip: set[int] | None = None,
+                 workers: int = 1) -> DataFrame:
+        """Run the stage's jobs in run order; a failed job does not stop the others.
+
+        With several ``workers``, targets are loaded at the same time. A target waits for those that
+        come before it and that it refers to, so the outcome is that of one worker.
+        """
         ids = [j for j in self.stage_jobs(stage_id) if j not in (skip or set())]
-        for group in self._groups(ids, skip_completed):
+        groups = self._groups(ids, skip_completed)
+        failed: dict[int, BaseException] = {}
+
+        def run(number: int, transfer: Transfer) -> None:
             try:
-                self.copy_jobs(group)
+                transfer.copy_jobs(groups[number])
             except CopyFailed as exc:
-                first = first or exc
+                failed[number] = exc
+
+        if workers == 1:
+            for number in range(len(groups)):
+                run(number, self)
+        else:
+            self._run_together(groups, run, workers)
+        first = failed[min(failed)] if failed else None
         out = self.outcomes(stage_id)
         if first is not None:
             raise StageFailed(f"stage {stage_id}: {first}", out, first)
         return out
 
+    def _run_together(self, groups: list[list[int]], run: Callable[[int, Transfer], None], workers: int) -> None:
+        targets = [self._job_state(group[0]).target.lower() for group in groups]
+        others = [self.worker() for _ in groups]
+        done: list[Future] = []
+
+        def start(number: int) -> None:
+            decl = self.catalog.get(targets[number])
+            needed = {c.ref_table.lower() for c in decl.columns if c.ref_table} if decl else set()
+            # Groups start in order, so those waited for are running or done: no two wait for each other.
+            wait([done[i] for i in range(number) if targets[i] in needed | {targets[number]}])
+            run(number, others[number])
+
+        with ThreadPoolExecutor(workers) as pool:
+            for number in range(len(groups)):
+                done.append(pool.submit(start, number))
+        for future in done:
+            future.result()
+        self.warehouse.reload_ledger()
+        for group in groups:
+            for job_id in group:
+                self._jobs[job_id] = self._read_job(job_id)
+
     def _groups(self, job_ids: list[int], skip_completed: bool) -> list[list[int]]:
         """Consecutive jobs of one config row, which run as one group."""
         groups: list[list[int]] = []
@@ -527,8 +595,9 @@ class Transfer:
         """Continue every unfinished job of a stage from its recorded mark.
 
         With ``verify``, a job is not resumed while its ledger history breaks the
-        ledger's rules, nor while its keyed target holds rows above the recorded
-        marks that no load of this stage (which a replay replaces) explains.
+        ledger's rules, nor while its keyed target holds rows above the recorded marks that
+        came since the stage was planned and that no load of this stage (which a replay
+        replaces) explains.
         Blocked jobs are recorded failed with the reason; the others resume,
         and StageFailed is raised at the end.
         """
@@ -556,6 +625,7 @@ class Transfer:
         blocked: dict[int, str] = {}
         for r in ledger_consistency(ledger.join(stage_jobs, "job_id", "left_semi")).collect():
             blocked.setdefault(r["job_id"], f"ledger rule broken: {r['problem']} at seq {r['first_seq']}")
+        held = self._held_before(stage_id)
         keyed: dict[str, list[JobState]] = {}
         for job_id in self.stage_jobs(stage_id):
             st = self._job_state(job_id)
@@ -573,7 +643,9 @@ class Transfer:
             rows = self.warehouse.read_target(target, decl, with_load=True)
             tagged = rows.where(col(st.pkey).isNotNull()).withColumn(PART, part_of(st.pkey, st.parts))
             mark = F.coalesce(_lookup(marks, F.col(PART)), F.lit(0))
-            stray = (tagged.where((col(st.pkey) > mark) & ~F.col(LOAD).startswith(f"{stage_id}-"))
+            before = held.get(target, [])
+            stray = (tagged.where((col(st.pkey) > mark) & ~F.col(LOAD).startswith(f"{stage_id}-")
+                                  & ~F.col(LOAD).isin(before))
                      .limit(1).count())
             if stray:
                 for s_ in states:

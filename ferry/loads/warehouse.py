@@ -3,8 +3,10 @@
 Every committed batch of a target lands in its own ``_load=<stage>-<job>-<batch>``
 partition. Appends use dynamic partition overwrite, so replaying a batch after
 a crash replaces what the interrupted attempt left instead of adding to it. A
-replace writes its rows to a new version folder and then publishes that version
-by creating one small file, so a failed replace leaves the earlier rows.
+replace writes its rows to a version folder and then publishes that version
+by creating one small file, so a failed replace leaves the earlier rows. The jobs
+of one stage share a version, named after the stage: workers that replace a target
+at the same moment need no word with each other to write side by side.
 
 The ledger is append-only: history adopted from elsewhere is Parquet under
 ``ledger/history``; every later state change is one small JSON-lines file
@@ -24,10 +26,11 @@ from pyspark.sql import types as T
 
 from ferry.functions.identifiers import col
 from ferry.operators.ledger import FULL_LEDGER_SCHEMA
-from ferry.sources.fs import list_names, path_exists, read_text, write_text
+from ferry.sources.fs import list_names, path_exists, publish_text, read_text, write_text
 from ferry.spec import TableDecl
 
 LOAD = "_load"
+IMPORT = "import"  # the load of the rows that a target held before
 
 
 class Warehouse:
@@ -47,11 +50,30 @@ class Warehouse:
         if pending is not None and not path_exists(self.spark, self.target_path(name)):
             self.import_table(name, *pending)
 
+    def beside(self, spark: SparkSession) -> Warehouse:
+        """The same warehouse for another worker, with a session of its own.
+
+        Targets to adopt are adopted now, as two workers can't both do it later.
+        """
+        for name in list(self._adoptable):
+            self._adopt(name)
+        return Warehouse(spark, self.root)
+
     # ---- targets -------------------------------------------------------
     def target_path(self, name: str) -> str:
         """Folder of the target's published version."""
-        versions = list_names(self.spark, f"{self.root}/versions/{name}")
-        return f"{self.root}/targets/{name}/{max(versions, default='first')}"
+        return f"{self.root}/targets/{name}/{[*self.versions(name), 'first'][0]}"
+
+    def versions(self, name: str) -> list[str]:
+        """Published versions of a target, the latest first."""
+        stamped = reversed(list_names(self.spark, f"{self.root}/versions/{name}"))
+        return list(dict.fromkeys(s.split("~", 1)[1] for s in stamped))
+
+    def _publish(self, name: str, version: str) -> None:
+        # Two workers may both find a version unpublished; the second file then changes nothing.
+        if version not in self.versions(name):
+            stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+            write_text(self.spark, f"{self.root}/versions/{name}/{stamp}-{uuid.uuid4().hex[:8]}~{version}", "")
 
     def has_target(self, name: str) -> bool:
         self._adopt(name)
@@ -60,22 +82,27 @@ class Warehouse:
     def target_names(self) -> list[str]:
         return sorted(set(self._adoptable) | set(list_names(self.spark, f"{self.root}/targets")))
 
-    def read_target(self, name: str, decl: TableDecl | T.StructType, with_load: bool = False) -> DataFrame:
+    def read_target(self, name: str, decl: TableDecl | T.StructType, with_load: bool = False,
+                    version: str | None = None) -> DataFrame:
         """Target rows with the declared schema; an absent target is empty.
 
-        ``with_load`` keeps the ``_load`` column naming the batch each row came in.
+        ``with_load`` keeps the ``_load`` column naming the batch each row came in. ``version`` is read
+        instead of the published one.
         """
         schema = decl.schema if isinstance(decl, TableDecl) else decl
         full = T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
-        if not self.has_target(name):
+        path = f"{self.root}/targets/{name}/{version}"
+        if version is None and self.has_target(name):
+            path = self.target_path(name)
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], full if with_load else schema)
-        rows = self.spark.read.schema(full).parquet(self.target_path(name))
+        rows = self.spark.read.schema(full).parquet(path)
         return rows if with_load else rows.drop(LOAD)
 
     def read_stage(self, name: str, decl: TableDecl | T.StructType, stage_id: int) -> DataFrame:
         """The rows that a stage put into a target it replaced, also after later replaces."""
         folder = f"{self.root}/targets/{name}"
-        for version in list_names(self.spark, f"{self.root}/versions/{name}"):
+        for version in self.versions(name):
             loads = list_names(self.spark, f"{folder}/{version}")
             if any(load.startswith(f"{LOAD}={stage_id}-") for load in loads):
                 schema = decl.schema if isinstance(decl, TableDecl) else decl
@@ -84,26 +111,26 @@ class Warehouse:
                     col(LOAD).startswith(f"{stage_id}-")).drop(LOAD)
         raise LookupError(f"stage {stage_id} put no rows into {name}")
 
-    def holds_others(self, name: str, stage_id: int, jobs: list[int]) -> bool:
-        """True when the published version has rows that other jobs of the stage than ``jobs`` wrote."""
-        mine = tuple(f"{LOAD}={stage_id}-{job}-" for job in jobs)
-        return any(load.startswith(f"{LOAD}={stage_id}-") and not load.startswith(mine)
-                   for load in list_names(self.spark, self.target_path(name)))
+    def load_ids(self, name: str) -> list[str]:
+        """Ids of the loads that the target holds, by the names of their folders."""
+        if name in self._adoptable:
+            return [IMPORT]
+        return [f.split("=", 1)[1] for f in list_names(self.spark, self.target_path(name)) if f.startswith(LOAD)]
 
     def write_load(self, name: str, rows: DataFrame, load_id: str, replace: bool) -> None:
         """Commit one batch; ``replace`` leaves it as the target's only load."""
         self.write_loads(name, rows.withColumn(LOAD, F.lit(load_id)), replace)
 
-    def write_loads(self, name: str, rows: DataFrame, replace: bool) -> None:
+    def write_loads(self, name: str, rows: DataFrame, replace: bool, version: str | None = None) -> None:
         """Commit rows that carry their own ``_load`` value (several loads in one job).
 
-        A replace writes a new version of the target and publishes it once complete; until then,
-        and after a failure, readers find the earlier rows.
+        A replace writes a version of the target, by default a new one, and publishes it once the
+        rows are complete; until then, and after a failure, readers find the earlier rows. Loads that
+        replace by the same ``version`` end up side by side.
         """
         if replace:
             self._adoptable.pop(name, None)
-            stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-            version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+            version = version or uuid.uuid4().hex
             path = f"{self.root}/targets/{name}/{version}"
         else:
             self._adopt(name)
@@ -111,11 +138,12 @@ class Warehouse:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD).parquet(path))
         if replace:
-            write_text(self.spark, f"{self.root}/versions/{name}/{version}", "")
+            self._publish(name, version)
 
-    def empty_target(self, name: str, decl: TableDecl) -> None:
+    def empty_target(self, name: str, decl: TableDecl, version: str) -> None:
         """Replace a target by no rows (a replace whose source selects nothing)."""
-        self.write_load(name, self.spark.createDataFrame([], decl.schema), "empty", replace=True)
+        rows = self.spark.createDataFrame([], decl.schema).withColumn(LOAD, F.lit("empty"))
+        self.write_loads(name, rows, replace=True, version=version)
 
     def loads(self, name: str) -> DataFrame:
         """Committed load ids of a target with their row counts."""
@@ -128,7 +156,7 @@ class Warehouse:
         """Adopt the current contents of an existing target as its first load."""
         if decl is not None:
             rows = rows.select(*[col(c.name).cast(c.spark_type).alias(c.name) for c in decl.columns])
-        self.write_load(name, rows, "import", replace=True)
+        self.write_load(name, rows, IMPORT, replace=True)
 
     # ---- ledger --------------------------------------------------------
     @property
@@ -138,8 +166,8 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         """Every ledger row: those stored when first read, plus this writer's own.
 
-        One writer per ledger is assumed, so rows this object appended are
-        served from memory instead of listing their files again.
+        Rows this object appended are served from memory instead of listing their files
+        again. ``reload_ledger`` shows what other workers appended since.
         """
         if self._stored is None:
             parts = []
@@ -177,7 +205,7 @@ class Warehouse:
         text = "".join(json.dumps({n: enc(v) for n, v in zip(names, d) if v is not None}) + "\n"
                        for d in data)
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        write_text(self.spark, f"{self.ledger_path}/changes/{stamp}-{uuid.uuid4().hex[:8]}.json", text)
+        publish_text(self.spark, f"{self.ledger_path}/changes/{stamp}-{uuid.uuid4().hex[:8]}.json", text)
         if self._stored is not None:
             self._appended.extend(data)
 

@@ -39,6 +39,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small file that readers see whole or not at all; ``path`` must be new."""
+    folder, name = path.rsplit("/", 1)
+    hidden = f"{folder}/.{name}"
+    write_text(spark, hidden, text)
+    fs, p = _fs(spark, path)
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hidden), p):
+        raise OSError(f"cannot create {path}")
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -372,3 +374,74 @@ def test_copy_goes_on_above_a_backfill(spark, folder):
     stage = run(tr, [config])
     assert {o["state"] for o in outcomes(tr, stage).values()} == {"completed"}
     assert sorted(r.lamp for r in tr.warehouse.read_target("lamps", new).collect()) == list(range(1, 9))
+
+
+def test_workers_that_start_together_share_one_replace(spark, folder):
+    lamps = spark.range(1, 41).select(F.col("id").alias("lamp"))
+    old, new = (decl(n, ("lamp", "BIGINT", {"key": True})) for n in ("old_lamps", "lamps"))
+    tr = setup(spark, folder, {"old_lamps": lamps}, [old, new])
+    tr.warehouse.import_table("lamps", spark.createDataFrame([(-5,)], new.schema), new)
+    stage, _ = tr.plan_stage([row("old_lamps", "lamps", "lamp", parts=4)])
+    ready = Barrier(4)
+
+    def work(job):
+        worker = tr.worker()
+        commit = worker._commit
+        worker._commit = lambda *a: ready.wait(60) is not None and commit(*a)  # all write their first batch at once
+        worker.copy_job(job)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(work, tr.stage_jobs(stage)))
+    tr.warehouse.reload_ledger()
+    assert sorted(r.lamp for r in tr.warehouse.read_target("lamps", new).collect()) == list(range(1, 41))
+    assert {p: (o["state"], o["rows"]) for (_, p), o in outcomes(tr, stage).items()} == {
+        p: ("completed", 10) for p in range(4)}
+
+
+@pytest.mark.parametrize("empty_first", [True, False])
+def test_worker_without_rows_neither_empties_nor_keeps_a_target_alone(spark, folder, empty_first):
+    # Part 1 has no rows. Part 0 breaks a check in one case, and is as empty as part 1 in the other.
+    old, new = decl("old", ("n", "INT")), decl("new", ("n", "INT", {"check": "n > 100"}))
+    tr = setup(spark, folder, {"old": spark.createDataFrame([(2,), (4,)], "n INT")}, [old, new])
+    tr.warehouse.import_table("new", spark.createDataFrame([(500,)], "n INT"), new)
+    for condition, left in [("n > 0", [500]), ("n > 9", [])]:
+        stage, _ = tr.plan_stage([row("old", "new", "n", parts=2, condition=condition)])
+        jobs = tr.stage_jobs(stage)
+        for job in jobs[::-1] if empty_first else jobs:
+            try:
+                tr.worker().copy_job(job)
+            except CopyFailed:
+                assert condition == "n > 0"
+        assert [r.n for r in tr.warehouse.read_target("new", new).collect()] == left
+
+
+def test_targets_loaded_at_the_same_time_wait_for_those_they_refer_to(spark, folder):
+    towns = decl("towns", ("town", "INT", {"key": True}))
+    people = decl("people", ("person", "INT", {"key": True}), ("town", "INT", {"ref_table": "towns", "ref_column": "town"}))
+    sources = {"src_towns": spark.range(5).selectExpr("CAST(id + 1 AS INT) AS town"),
+               "src_people": spark.range(20).selectExpr("CAST(id + 1 AS INT) AS person", "CAST(id % 5 + 1 AS INT) AS town"),
+               "src_notes": spark.range(9).selectExpr("CAST(id AS INT) AS note")}
+    tr = setup(spark, folder, sources, [towns, people, decl("notes", ("note", "TINYINT"))])
+    config = [row("src_towns", "towns", "town", trunc=False), row("src_people", "people", "person", 2, parts=2),
+              row("src_notes", "notes", None, 3)]
+    stage, _ = tr.plan_stage(config)
+    tr.run_jobs(stage, workers=3)
+    assert {k: (o["state"], o["rows"]) for k, o in outcomes(tr, stage).items()} == {
+        ("towns", 0): ("completed", 5), ("people", 0): ("completed", 10), ("people", 1): ("completed", 10),
+        ("notes", 0): ("completed", 9)}
+    tr.resume_stage(stage)
+
+
+def test_rows_from_before_the_stage_do_not_block_its_resume(spark, folder):
+    old, new = decl("old", ("id", "BIGINT")), decl("t", ("id", "BIGINT", {"key": True}))
+    tr = setup(spark, folder, {"old": spark.range(1, 8)}, [old, new])
+    tr.warehouse.import_table("t", spark.createDataFrame([(50,)], "id BIGINT"), new)
+    stage, _ = tr.plan_stage([row("old", "t", "id", trunc=False, batch=3)])
+    commit, seen = tr._commit, []
+    tr._commit = lambda *a: seen.append(1) or (commit(*a) if len(seen) == 1 else 1 / 0)
+    with pytest.raises(StageFailed):
+        tr.run_jobs(stage)
+    tr._commit = commit
+    tr.resume_stage(stage)
+    assert outcomes(tr, stage)["t", 0]["rows"] == 7
+    assert tr.warehouse.read_target("t", new).count() == 8
