@@ -48,7 +48,7 @@ def run_stage(spark: SparkSession, tables_dir: str, work_dir: str | None = None)
     """Plan every valid config row and run all jobs; one outcome row per job."""
     tables, transfer = open_transfer(spark, tables_dir, work_dir)
     try:
-        out = transfer.run_stage(tables.config)
+        out = transfer.run_stage(tables.config, workers=4)
     except StageFailed as exc:
         out = exc.outcomes
     return out.select("target", "part", "state", "rows", "total", "lastseq")

@@ -200,7 +200,7 @@ class Transfer:
         return int(r or 0)
 
     # ---- ledger state ---------------------------------------------------
-    def _job_state(self, job_id: int) -> JobState:
+    def job_state(self, job_id: int) -> JobState:
         if job_id not in self._jobs:
             self._jobs[job_id] = self._read_job(job_id)
         return self._jobs[job_id]
@@ -222,7 +222,7 @@ class Transfer:
             start_after=int(opts["start_after"] or 0), run_order=opts["run_order"],
             batch=int(r["batch"] or 0), replaced=bool(r["replaced"]))
 
-    def _record(self, s: JobState, state: str, started: dt.datetime, error: str | None = None) -> None:
+    def record(self, s: JobState, state: str, started: dt.datetime, error: str | None = None) -> None:
         s.seq += 1
         s.state = state
         now = self.clock()
@@ -272,7 +272,7 @@ class Transfer:
             return self._copy_jobs(job_ids, scratch)
 
     def _copy_jobs(self, job_ids: list[int], scratch: ExitStack) -> list[JobState]:
-        states = [self._job_state(j) for j in job_ids]
+        states = [self.job_state(j) for j in job_ids]
         if len({(s.stage_id, s.target, s.source, s.pkey, s.parts, s.mode, s.condition, s.batchsize)
                 for s in states}) > 1:
             raise ValueError("jobs run together must share one stage and config row")
@@ -302,7 +302,7 @@ class Transfer:
                 selected = staged.rows
         except Exception as exc:
             for s in todo:
-                self._record(s, "failed", started, error=str(exc))
+                self.record(s, "failed", started, error=str(exc))
             raise CopyFailed(f"{s0.target} parts {[s.part for s in todo]} failed: {exc}") from exc
         if s0.mode == "replace" and s0.version in self.warehouse.versions(s0.target):
             for s in todo:
@@ -310,7 +310,7 @@ class Transfer:
         live: dict[int, JobState] = {}
         for s in todo:
             s.total = s.rows + pending.get(s.part, 0)
-            self._record(s, "running", started)
+            self.record(s, "running", started)
             live[s.part] = s
         errors: list[str] = []
         finished: list[JobState] = []
@@ -347,7 +347,7 @@ class Transfer:
                         written, bad = self._commit_apart(writing, rows, decl, source_decl, todo,
                                                           bounds if batched else None)
                 for p, msg in bad.items():
-                    self._record(live.pop(p), "failed", started, error=msg)
+                    self.record(live.pop(p), "failed", started, error=msg)
                     errors.append(msg)
                 for p, (n, top) in written.items():
                     s = live[p]
@@ -355,7 +355,7 @@ class Transfer:
                     if key is not None and top is not None:
                         s.lastseq = max(s.lastseq, int(top))
                     if batched:
-                        self._record(s, "running", started)
+                        self.record(s, "running", started)
             if not batched:
                 break
         # Only when all parts are done and none had a row is a replaced target known to be empty. The
@@ -363,7 +363,7 @@ class Transfer:
         if not errors:
             self._empty_if_done(s0, decl, job_ids)
         for s in [*finished, *live.values()]:
-            self._record(s, "completed", started)
+            self.record(s, "completed", started)
         if not errors:
             self._empty_if_done(s0, decl, [])
         if errors:
@@ -461,8 +461,7 @@ class Transfer:
         if target_key is not None and stored:
             # What an interrupted attempt left of these very loads is about to be replaced.
             existing = self.warehouse.read_target(
-                s0.target, decl, with_load=True, version=s0.version if replace else None).where(
-                ~F.col(LOAD).isin(list(loads.values()))).drop(LOAD)
+                s0.target, decl, version=s0.version if replace else None, without=list(loads.values()))
             if target_key == key:
                 # Only target keys inside this round's range can collide; the
                 # range filter lets Parquet statistics skip the other loads.
@@ -527,7 +526,7 @@ class Transfer:
         come before it and that it refers to, so the outcome is that of one worker.
         """
         ids = [j for j in self.stage_jobs(stage_id) if j not in (skip or set())]
-        groups = self._groups(ids, skip_completed)
+        groups = self.groups(ids, skip_completed)
         failed: dict[int, BaseException] = {}
 
         def run(number: int, transfer: Transfer) -> None:
@@ -548,7 +547,7 @@ class Transfer:
         return out
 
     def _run_together(self, groups: list[list[int]], run: Callable[[int, Transfer], None], workers: int) -> None:
-        targets = [self._job_state(group[0]).target.lower() for group in groups]
+        targets = [self.job_state(group[0]).target.lower() for group in groups]
         others = [self.worker() for _ in groups]
         done: list[Future] = []
 
@@ -569,12 +568,12 @@ class Transfer:
             for job_id in group:
                 self._jobs[job_id] = self._read_job(job_id)
 
-    def _groups(self, job_ids: list[int], skip_completed: bool) -> list[list[int]]:
+    def groups(self, job_ids: list[int], skip_completed: bool = False) -> list[list[int]]:
         """Consecutive jobs of one config row, which run as one group."""
         groups: list[list[int]] = []
         last = None
         for job_id in job_ids:
-            s = self._job_state(job_id)
+            s = self.job_state(job_id)
             if skip_completed and s.state == "completed":
                 last = None
                 continue
@@ -586,10 +585,11 @@ class Transfer:
             last = row
         return groups
 
-    def run_stage(self, config: DataFrame | list[ConfigRow], targets: list[str] | None = None) -> DataFrame:
+    def run_stage(self, config: DataFrame | list[ConfigRow], targets: list[str] | None = None,
+                  workers: int = 1) -> DataFrame:
         """Plan a new stage and run every job; raises StageFailed after all ran."""
         stage_id, _ = self.plan_stage(config, targets)
-        return self.run_jobs(stage_id)
+        return self.run_jobs(stage_id, workers=workers)
 
     def resume_stage(self, stage_id: int, verify: bool = True) -> DataFrame:
         """Continue every unfinished job of a stage from its recorded mark.
@@ -604,10 +604,10 @@ class Transfer:
         blocked = self.verify_resume(stage_id) if verify else {}
         started = self.clock()
         for job_id, reason in blocked.items():
-            st = self._job_state(job_id)
+            st = self.job_state(job_id)
             if st.state != "completed":
                 st.base_us = st.elapsed_us or 0
-                self._record(st, "failed", started, error=reason)
+                self.record(st, "failed", started, error=reason)
         first: BaseException | None = CopyFailed(next(iter(blocked.values()))) if blocked else None
         try:
             out = self.run_jobs(stage_id, skip_completed=True, skip=set(blocked))
@@ -628,7 +628,7 @@ class Transfer:
         held = self._held_before(stage_id)
         keyed: dict[str, list[JobState]] = {}
         for job_id in self.stage_jobs(stage_id):
-            st = self._job_state(job_id)
+            st = self.job_state(job_id)
             if st.pkey is not None:
                 keyed.setdefault(st.target, []).append(st)
         for target, states in keyed.items():

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions.identifiers import col
+from ferry.loads.catalog import LOAD, CatalogTarget
 from ferry.operators.ledger import FULL_LEDGER_SCHEMA
 from ferry.sources.fs import list_names, path_exists, publish_text, read_text, write_text
 from ferry.spec import TableDecl
 
-LOAD = "_load"
 IMPORT = "import"  # the load of the rows that a target held before
 
 
@@ -40,6 +40,14 @@ class Warehouse:
         self._stored: DataFrame | None = None
         self._appended: list[tuple] = []
         self._adoptable: dict[str, tuple[DataFrame, TableDecl | None]] = {}
+        self._tables: dict[str, CatalogTarget] = {}
+
+    def attach_table(self, name: str, table: str, key: str) -> None:
+        """Let loads of the target ``name`` append to an existing table of the session's catalog in place.
+
+        ``key`` is the table's unique integer column.
+        """
+        self._tables[name.lower()] = CatalogTarget(self.spark, table, key, f"{self.root}/attempts/{name}")
 
     def adopt_when_used(self, name: str, rows: DataFrame, decl: TableDecl | None = None) -> None:
         """Adopt an existing target's rows the first time a load touches it."""
@@ -57,7 +65,10 @@ class Warehouse:
         """
         for name in list(self._adoptable):
             self._adopt(name)
-        return Warehouse(spark, self.root)
+        other = Warehouse(spark, self.root)
+        for name, target in self._tables.items():
+            other.attach_table(name, target.table, target.key)
+        return other
 
     # ---- targets -------------------------------------------------------
     def target_path(self, name: str) -> str:
@@ -76,6 +87,8 @@ class Warehouse:
             write_text(self.spark, f"{self.root}/versions/{name}/{stamp}-{uuid.uuid4().hex[:8]}~{version}", "")
 
     def has_target(self, name: str) -> bool:
+        if name.lower() in self._tables:
+            return True
         self._adopt(name)
         return path_exists(self.spark, self.target_path(name))
 
@@ -83,13 +96,16 @@ class Warehouse:
         return sorted(set(self._adoptable) | set(list_names(self.spark, f"{self.root}/targets")))
 
     def read_target(self, name: str, decl: TableDecl | T.StructType, with_load: bool = False,
-                    version: str | None = None) -> DataFrame:
+                    version: str | None = None, without: list[str] | None = None) -> DataFrame:
         """Target rows with the declared schema; an absent target is empty.
 
         ``with_load`` keeps the ``_load`` column naming the batch each row came in. ``version`` is read
-        instead of the published one.
+        instead of the published one. What attempts at the loads ``without`` left is left out.
         """
         schema = decl.schema if isinstance(decl, TableDecl) else decl
+        if name.lower() in self._tables:
+            rows = self._tables[name.lower()].read(schema, without or [])
+            return rows.withColumn(LOAD, F.lit(None).cast("string")) if with_load else rows
         full = T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
         path = f"{self.root}/targets/{name}/{version}"
         if version is None and self.has_target(name):
@@ -97,6 +113,8 @@ class Warehouse:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], full if with_load else schema)
         rows = self.spark.read.schema(full).parquet(path)
+        if without:
+            rows = rows.where(~F.col(LOAD).isin(without))
         return rows if with_load else rows.drop(LOAD)
 
     def read_stage(self, name: str, decl: TableDecl | T.StructType, stage_id: int) -> DataFrame:
@@ -128,6 +146,11 @@ class Warehouse:
         rows are complete; until then, and after a failure, readers find the earlier rows. Loads that
         replace by the same ``version`` end up side by side.
         """
+        if name.lower() in self._tables:
+            if replace:
+                raise ValueError(f"{name} is a catalog table, which loads only append to")
+            self._tables[name.lower()].append(rows)
+            return
         if replace:
             self._adoptable.pop(name, None)
             version = version or uuid.uuid4().hex

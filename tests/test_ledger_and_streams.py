@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ferry.commands.loads import copy_void_movements
+from ferry.commands.streams import stream_movements_sync
 from ferry.loads.warehouse import Warehouse
 from ferry.operators.ledger import (LEDGER_SCHEMA, ledger_consistency, latest_jobs,
                                     transfer_report)
@@ -112,3 +114,16 @@ def test_stream_refuses_rows_that_break_constraints_and_keeps_a_sound_ledger(spa
     with pytest.raises(Exception, match="char_max:colour"):
         arrive((3, "turquoise"))
     assert sorted(r.sku for r in wh.read_target("shelf", shelf).collect()) == [1, 2]
+
+
+def test_stream_leaves_out_the_keys_that_copies_leave_out(spark, sf0001, folder):
+    for name in ("transfer_config", "column_catalog", "job_ledger", "dest_movements"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    given = spark.read.parquet(f"{sf0001}/src_movements.parquet").limit(50)
+    # Made-up void rows with a sentinel key, a negative one and none.
+    odd = given.limit(3).withColumns({"status": F.lit("void"), "movement_id": F.element_at(
+        F.array(F.lit(0), F.lit(-1), F.lit(None)), F.monotonically_increasing_id().cast("int") + 1).cast("bigint")})
+    given.union(odd).write.parquet(f"{folder}/src_movements.parquet")
+    streamed, copied = stream_movements_sync(spark, folder), copy_void_movements(spark, folder)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, copied.collect()))
+    assert streamed.where("movement_id > 0").count() == streamed.count() > 0
