@@ -549,6 +549,8 @@ class Transfer:
     def _run_together(self, groups: list[list[int]], run: Callable[[int, Transfer], None], workers: int) -> None:
         targets = [self.job_state(group[0]).target.lower() for group in groups]
         others = [self.worker() for _ in groups]
+        for other in others:  # each job runs in one of them only, so they can share what is known of jobs
+            other._jobs, other._own_stages = self._jobs, self._own_stages
         done: list[Future] = []
 
         def start(number: int) -> None:
@@ -564,9 +566,6 @@ class Transfer:
         for future in done:
             future.result()
         self.warehouse.reload_ledger()
-        for group in groups:
-            for job_id in group:
-                self._jobs[job_id] = self._read_job(job_id)
 
     def groups(self, job_ids: list[int], skip_completed: bool = False) -> list[list[int]]:
         """Consecutive jobs of one config row, which run as one group."""
