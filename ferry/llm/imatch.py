@@ -21,8 +21,6 @@ LEAST_SHARE, MOST_SHARE = 0.0005, 0.2
 #: Subsets at each rate, and the rates: parts of the lexicon in one subset.
 SUBSETS = 10
 RATES = (1 / 12, 1 / 48, 1 / 192)
-#: Ids in one step of the search for each document's successor.
-ID_BLOCK = 100_000
 
 
 def distinct_terms(text: str) -> Column:
@@ -76,16 +74,20 @@ def likeness(a: str, b: str) -> Column:
 def successors(ids: DataFrame) -> DataFrame:
     """``ids`` with next_id, the next smaller doc_id; after the smallest comes the largest.
 
-    Ids are ordered within blocks of ID_BLOCK numbers, and one row for each block over all blocks.
+    Ids are distinct and sorted over all tasks. The next one is the row before, or for the first row
+    of a task the last one of the task below.
     """
-    block = F.floor(F.col("doc_id") / ID_BLOCK)
-    tops = ids.groupBy(block.alias("block")).agg(F.max("doc_id").alias("top"))
-    below = tops.select("block", F.lead("top").over(Window.orderBy(F.desc("block"))).alias("below"))
+    placed = durable(ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+                     .withColumn("_at", F.monotonically_increasing_id()))
+    task = F.shiftright("_at", 33)  # such an id is the task's number and the row's place in it
+    inside = placed.select((F.col("_at") + 1).alias("_at"), F.col("doc_id").alias("_inside"))
+    tops = placed.groupBy(task.alias("_task")).agg(F.max("doc_id").alias("top"))
+    # One row for each task.
+    below = tops.select("_task", F.lag("top").over(Window.orderBy("_task")).alias("_below"))
     largest = ids.agg(F.max("doc_id")).first()[0]
-    inside = F.lead("doc_id").over(Window.partitionBy("block").orderBy(F.desc("doc_id")))
-    return (ids.withColumn("block", block).withColumn("inside", inside).join(below, "block")
-            .withColumn("next_id", F.coalesce("inside", "below", F.lit(largest)))
-            .drop("block", "inside", "below"))
+    return (placed.join(inside, "_at", "left").join(F.broadcast(below), task == F.col("_task"))
+            .withColumn("next_id", F.coalesce("_inside", "_below", F.lit(largest)))
+            .drop("_at", "_task", "_inside", "_below"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

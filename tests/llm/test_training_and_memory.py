@@ -61,3 +61,11 @@ def test_memory_of_encoded_text_is_bounded(tokenizer, monkeypatch):
         assert max(map(len, kept)) <= bpe.MEMORY_CHARS
         assert sum(len(a) + len(b) for a, b in kept.items()) < 2 * 300_000 + 200_000
     assert codec.older
+
+
+def test_successors_of_scattered_ids(spark):
+    ids = spark.range(20_000).select(F.xxhash64("id").alias("doc_id"))
+    order = sorted((r.doc_id for r in ids.collect()), reverse=True)
+    found = {r.doc_id: r.next_id for r in imatch.successors(ids).collect()}
+    assert found == dict(zip(order, [*order[1:], order[0]]))
+    assert imatch.successors(ids.where("false")).count() == 0
