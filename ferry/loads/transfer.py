@@ -620,7 +620,7 @@ class Transfer:
     def verify_resume(self, stage_id: int) -> dict[int, str]:
         """Jobs of the stage that must not resume, with the reason for each."""
         ledger = self.warehouse.ledger()
-        stage_jobs = ledger.where(F.col("stage_id") == stage_id).select("job_id").distinct()
+        stage_jobs = latest_jobs(ledger.where(F.col("stage_id") == stage_id)).where("state <> 'completed'").select("job_id")
         blocked: dict[int, str] = {}
         for r in ledger_consistency(ledger.join(stage_jobs, "job_id", "left_semi")).collect():
             blocked.setdefault(r["job_id"], f"ledger rule broken: {r['problem']} at seq {r['first_seq']}")

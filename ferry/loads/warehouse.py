@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ferry.functions.identifiers import col
 from ferry.loads.catalog import LOAD, CatalogTarget
-from ferry.operators.ledger import FULL_LEDGER_SCHEMA
+from ferry.operators.ledger import FULL_LEDGER_SCHEMA, latest_jobs
 from ferry.sources.fs import list_names, path_exists, publish_text, read_text, write_text
 from ferry.spec import TableDecl
 
@@ -175,6 +175,31 @@ class Warehouse:
         return (self.spark.read.schema(f"{LOAD} STRING").parquet(self.target_path(name)).groupBy(col(LOAD).alias("load"))
                 .agg(F.count(F.lit(1)).alias("rows")))
 
+    def load_files(self) -> DataFrame:
+        """The data files that jobs wrote under all versions of the targets, one row for each.
+
+        Columns: target, job_id, seq (of the ledger row that records the file's batch, or would be the
+        job's next), row_count, size_bytes and written_at.
+        """
+        files = self.spark.createDataFrame([], "target STRING, load STRING, row_count BIGINT, size_bytes BIGINT, written_at TIMESTAMP")
+        for name in list_names(self.spark, f"{self.root}/targets"):
+            for version in list_names(self.spark, f"{self.root}/targets/{name}"):
+                stored = self.spark.read.schema(f"{LOAD} STRING").parquet(f"{self.root}/targets/{name}/{version}")
+                files = files.unionByName(stored.groupBy(
+                    F.lit(name).alias("target"), F.col(LOAD).alias("load"), "_metadata.file_path",
+                    F.col("_metadata.file_size").alias("size_bytes"),
+                    F.col("_metadata.file_modification_time").alias("written_at"),
+                ).agg(F.count("*").alias("row_count")).drop("file_path"))
+        parts = F.split("load", "-")
+        files = files.where(F.col("load").rlike(r"^\d+-\d+-\d+$")).select(
+            "target", parts[1].cast("bigint").alias("job_id"), parts[2].cast("int").alias("batch"),
+            "row_count", "size_bytes", "written_at")
+        ledger = self.ledger().select("job_id", "batch", "seq")
+        recorded = ledger.where("batch > 0").groupBy("job_id", "batch").agg(F.min("seq").alias("own"))
+        following = ledger.groupBy("job_id").agg((F.max("seq") + 1).alias("following"))
+        return (files.join(recorded, ["job_id", "batch"], "left").join(following, "job_id", "left")
+                .select("target", "job_id", F.coalesce("own", "following").alias("seq"), "row_count", "size_bytes", "written_at"))
+
     def import_table(self, name: str, rows: DataFrame, decl: TableDecl | None = None) -> None:
         """Adopt the current contents of an existing target as its first load."""
         if decl is not None:
@@ -193,17 +218,22 @@ class Warehouse:
         again. ``reload_ledger`` shows what other workers appended since.
         """
         if self._stored is None:
-            parts = []
+            parts, changes = [], self._change_names()
+            snapshot = max(list_names(self.spark, f"{self.ledger_path}/snapshots"), default=None)
             link = f"{self.ledger_path}/history-link.json"
-            if path_exists(self.spark, link):
+            if snapshot:
+                kept = json.loads(read_text(self.spark, f"{self.ledger_path}/snapshots/{snapshot}"))
+                parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA).parquet(f"{self.ledger_path}/{kept['folder']}"))
+                changes = sorted(set(changes) - set(kept["covers"]))
+            elif path_exists(self.spark, link):
                 linked = json.loads(read_text(self.spark, link))["path"]
                 parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA).parquet(linked))
-            if path_exists(self.spark, f"{self.ledger_path}/history"):
+            if not snapshot and path_exists(self.spark, f"{self.ledger_path}/history"):
                 parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA).parquet(f"{self.ledger_path}/history"))
-            if path_exists(self.spark, f"{self.ledger_path}/changes"):
+            if changes:
+                files = [f"{self.ledger_path}/changes/{name}" for name in changes] if snapshot else [f"{self.ledger_path}/changes"]
                 parts.append(self.spark.read.schema(FULL_LEDGER_SCHEMA)
-                             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-                             .json(f"{self.ledger_path}/changes"))
+                             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(files))
             stored = self.spark.createDataFrame([], FULL_LEDGER_SCHEMA)
             for p in parts:
                 stored = stored.unionByName(p)
@@ -212,6 +242,30 @@ class Warehouse:
             return self._stored
         return self._stored.unionByName(self.spark.createDataFrame(self._appended, FULL_LEDGER_SCHEMA))
 
+    def _change_names(self) -> list[str]:
+        return [n for n in list_names(self.spark, f"{self.ledger_path}/changes") if not n.startswith(".")]
+
+    def compact_ledger(self) -> None:
+        """Reduce the ledger to the latest row of each job of a completed stage, while others may go on.
+
+        Stages with an unfinished job keep their whole history, which a resume checks.
+        The rows are written to a snapshot first. The small file that then publishes it names the
+        changes that the snapshot holds, so a change that was appended meanwhile is read beside it. The
+        files that the snapshot replaces are no longer read and may be archived.
+        """
+        covers = self._change_names()
+        self.reload_ledger()
+        folder = f"compacted/{uuid.uuid4().hex}"
+        # Changes that arrive from here on may be in the snapshot too; a repeated ledger row counts once.
+        rows, latest = self.ledger(), latest_jobs(self.ledger())
+        unfinished = latest.where("state <> 'completed'").select("stage_id").distinct()
+        kept = latest.join(unfinished, "stage_id", "left_anti").unionByName(rows.join(unfinished, "stage_id", "left_semi"))
+        kept.select(*FULL_LEDGER_SCHEMA.fieldNames()).write.parquet(f"{self.ledger_path}/{folder}")
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        publish_text(self.spark, f"{self.ledger_path}/snapshots/{stamp}-{uuid.uuid4().hex[:8]}.json",
+                     json.dumps({"folder": folder, "covers": covers}))
+        self.reload_ledger()
+
     def reload_ledger(self) -> None:
         """Read the stored ledger again when it is next needed, other writers' rows included."""
         self._stored, self._appended = None, []

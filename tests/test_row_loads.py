@@ -8,12 +8,13 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from ferry.loads import warehouse
 from ferry.loads.catalog import CatalogTarget
 from ferry.loads.migration import migrate_stage
 from ferry.loads.quarantine import REFUSED, quarantine_of
 from ferry.loads.refresh import refresh_target
 from ferry.loads.transfer import StageFailed
-from ferry.operators.recovery import quarantine_summary
+from ferry.operators.recovery import quarantine_summary, recover_jobs, warehouse_loads
 from tests.test_transfer import decl, outcomes, row, setup
 
 OLD = decl("old", ("id", "BIGINT"), ("size", "INT"))
@@ -117,3 +118,51 @@ def test_migration_takes_one_of_equal_rows_and_sets_the_rest_aside(spark, folder
         (4, "duplicate_key"), (5, "duplicate_key"), (5, "duplicate_key"), (6, "bad_value")]
     states = tr.warehouse.ledger().where("target = 'new' AND part = 0").orderBy("seq").select("state").collect()
     assert [r.state for r in states] == ["pending", "running", "completed"]
+
+
+def test_inventory_of_loads_shows_what_a_crash_left(spark, folder):
+    tr = setup(spark, folder, {"old": numbers(spark, *range(1, 11))}, [OLD, NEW])
+    stage, _ = tr.plan_stage([row("old", "new", "id", trunc=False, batch=4)])
+    tr.run_jobs(stage)
+
+    def report():
+        tr.warehouse.reload_ledger()
+        return sorted((r.seq, r.loaded_rows, r.recorded_rows, r.status) for r in warehouse_loads(
+            tr.warehouse.load_files(), tr.warehouse.ledger()).collect())
+
+    assert report() == [(3, 4, 4, "ok"), (4, 4, 4, "ok"), (5, 2, 2, "ok")]
+    job = tr.stage_jobs(stage)[0]
+    tr.warehouse.write_load("new", numbers(spark, 77), f"{stage}-{job}-4", replace=False)  # written, never recorded
+    tr.warehouse.write_load("new", numbers(spark, 5, 6), f"{stage}-{job}-2", replace=False)  # two rows are gone
+    assert report() == [(3, 4, 4, "ok"), (4, 2, 4, "differs"), (5, 2, 2, "ok"), (7, 1, None, "orphan")]
+    found = recover_jobs(tr.warehouse.load_files(), tr.warehouse.ledger()).first()
+    assert (found.seq, found.rows, found.lastseq, found.dropped_rows) == (3, 4, 4, 5)
+
+
+def test_compacted_ledger_gives_the_same_report_and_misses_no_change(spark, folder, monkeypatch):
+    tr = setup(spark, folder, {"old": numbers(spark, *range(1, 11))}, [OLD, NEW])
+    config = [row("old", "new", "id", trunc=False, parts=2, batch=2)]
+    first, _ = tr.plan_stage(config)
+    tr.run_jobs(first)
+    second, _ = tr.plan_stage(config)
+    before = tr.warehouse.ledger().count()
+    other, late = tr.worker(), tr.stage_jobs(second)[0]
+    publish = warehouse.publish_text
+
+    def meanwhile(session, path, text):
+        if "snapshots" in path:  # another worker runs a job while the snapshot is written
+            monkeypatch.setattr(warehouse, "publish_text", publish)
+            other.copy_job(late)
+        publish(session, path, text)
+
+    monkeypatch.setattr(warehouse, "publish_text", meanwhile)
+    reports = [tr.progress(s).drop("elapsed", "rate", "eti", "eta").collect() for s in (first,)]
+    tr.warehouse.compact_ledger()
+    assert [tr.progress(s).drop("elapsed", "rate", "eti", "eta").collect() for s in (first,)] == reports
+    assert tr.warehouse.ledger().count() < before
+    assert outcomes(tr, second)["new", 0]["state"] == "completed"
+    tr.resume_stage(second)
+    tr.warehouse.compact_ledger()
+    assert tr.warehouse.ledger().count() == 4
+    tr.resume_stage(second)
+    assert {o["state"] for o in outcomes(tr, second).values()} == {"completed"}
