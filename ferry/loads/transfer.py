@@ -18,7 +18,7 @@ from contextlib import ExitStack
 from copy import copy
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.identifiers import col
@@ -26,8 +26,8 @@ from ferry.loads.staging import StagedRows
 from ferry.loads.warehouse import LOAD, Warehouse
 from ferry.operators.checks import flag_names, violation_flags
 from ferry.operators.columns import MissingColumns, conform, target_columns
-from ferry.operators.ledger import latest_jobs, ledger_consistency, transfer_report
-from ferry.operators.rows import filter_condition, next_batch_bounds, part_of
+from ferry.operators.ledger import latest_jobs, ledger_consistency, marks_of_other_parts, transfer_report
+from ferry.operators.rows import filter_condition, next_batch_bounds, part_of, passed_marks
 from ferry.plans.config import ConfigRow, read_config
 from ferry.plans.stage import plan_frame, plan_jobs
 from ferry.sources.fs import path_exists, read_text, write_text
@@ -121,6 +121,7 @@ class Transfer:
         # touched and the stages it planned are kept instead of re-read.
         self._jobs: dict[int, JobState] = {}
         self._own_stages: set[int] = set()
+        self._plans: dict[int, dict] = {}
 
     def worker(self) -> Transfer:
         """Another transfer over the same sources and warehouse, to run jobs in a thread of its own.
@@ -154,8 +155,10 @@ class Transfer:
         first_job = int(ids["j"] or 0) + 1
         now = self.clock()
         held = {t: self.warehouse.load_ids(t) for t in sorted({j.row.target for j in jobs})}
+        parts = {j.row.target: j.row.parts for j in jobs if j.row.mode == "append" and j.row.pkey is not None}
+        passed = marks_of_other_parts(ledger, parts) if parts else {}
         write_text(self.spark, self._stage_file(stage_id),
-                   json.dumps({"stage_id": stage_id, "stage_ts": now.isoformat(), "held": held}) + "\n")
+                   json.dumps({"stage_id": stage_id, "stage_ts": now.isoformat(), "held": held, "passed": passed}) + "\n")
         self._own_stages.add(stage_id)
         pending = []
         for i, j in enumerate(jobs):
@@ -187,10 +190,22 @@ class Transfer:
     def _stage_file(self, stage_id: int) -> str:
         return f"{self.warehouse.root}/stages/{stage_id}.json"
 
-    def _held_before(self, stage_id: int) -> dict[str, list[str]]:
-        """Loads that the stage's targets held when it was planned."""
-        path = self._stage_file(stage_id)
-        return json.loads(read_text(self.spark, path)).get("held", {}) if path_exists(self.spark, path) else {}
+    def _stage_plan(self, stage_id: int) -> dict:
+        """What was true when the stage was planned: ``held``, the loads of each target, and ``passed``."""
+        if stage_id not in self._plans:
+            path = self._stage_file(stage_id)
+            self._plans[stage_id] = json.loads(read_text(self.spark, path)) if path_exists(self.spark, path) else {}
+        return self._plans[stage_id]
+
+    def passed_before(self, stage_id: int, target: str, key: str | None) -> Column | None:
+        """True for keys that earlier stages passed under another part count; None where there was none.
+
+        The stage's own marks don't cover these, as its parts hold other keys.
+        """
+        marks = self._stage_plan(stage_id).get("passed", {}).get(target)
+        if key is None or not marks:
+            return None
+        return passed_marks(key, {int(n): {int(p): m for p, m in known.items()} for n, known in marks.items()})
 
     def warehouse_stage_max(self) -> int:
         path = f"{self.warehouse.root}/stages"
@@ -362,6 +377,7 @@ class Transfer:
         # second look is for workers that end at the same moment and miss each other in the first.
         if not errors:
             self._empty_if_done(s0, decl, job_ids)
+        self._raise_to_passed([*finished, *live.values()], decl)
         for s in [*finished, *live.values()]:
             self.record(s, "completed", started)
         if not errors:
@@ -370,6 +386,21 @@ class Transfer:
             raise CopyFailed(f"{s0.target}: {errors[0]}")
         return states
 
+    def _raise_to_passed(self, done: list[JobState], decl: TableDecl) -> None:
+        """Raise marks to the largest key that the target holds of those passed under other part counts.
+
+        Only finished parts may take such a mark: one that stops half way still has lower keys to copy.
+        """
+        key = done[0].pkey if done else None
+        passed = self.passed_before(done[0].stage_id, done[0].target, key) if done else None
+        if passed is None or decl.column(key) is None:
+            return
+        held = self.warehouse.read_target(done[0].target, decl).where(passed)
+        tops = {r["p"]: int(r["top"]) for r in held.groupBy(part_of(key, done[0].parts).alias("p"))
+                .agg(F.max(col(key)).alias("top")).collect()}
+        for s in done:
+            s.lastseq = max(s.lastseq, tops.get(s.part, 0))
+
     def _empty_if_done(self, s: JobState, decl: TableDecl, ending: list[int]) -> None:
         """Empty a replaced target if no job of its stage wrote a row and all but ``ending`` are completed."""
         if s.mode != "replace" or s.version in self.warehouse.versions(s.target):
@@ -416,6 +447,9 @@ class Transfer:
         rows = filter_condition(src, s.condition)
         if s.pkey is None:
             return rows.withColumn(PART, F.lit(0))
+        passed = self.passed_before(s.stage_id, s.target, s.pkey)
+        if passed is not None:
+            rows = rows.where(~passed)
         return rows.where(col(s.pkey).isNotNull()).withColumn(PART, part_of(s.pkey, s.parts))
 
     def _above_marks(self, selected: DataFrame, live: dict[int, JobState], key: str | None) -> DataFrame:
@@ -624,7 +658,7 @@ class Transfer:
         blocked: dict[int, str] = {}
         for r in ledger_consistency(ledger.join(stage_jobs, "job_id", "left_semi")).collect():
             blocked.setdefault(r["job_id"], f"ledger rule broken: {r['problem']} at seq {r['first_seq']}")
-        held = self._held_before(stage_id)
+        held = self._stage_plan(stage_id).get("held", {})
         keyed: dict[str, list[JobState]] = {}
         for job_id in self.stage_jobs(stage_id):
             st = self.job_state(job_id)

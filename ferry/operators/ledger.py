@@ -118,6 +118,20 @@ def last_watermarks(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("target", "part").agg(F.max("lastseq").cast("bigint").alias("lastseq"))
 
 
+def marks_of_other_parts(ledger: DataFrame, parts: dict[str, int]) -> dict[str, dict[int, dict[int, int]]]:
+    """Marks that jobs left under part counts other than a target's present one.
+
+    ``parts`` gives the present part count of each target. Returns target -> part count -> part -> mark,
+    one value for each part that a target ever had. Rows that don't tell their part count are left out.
+    """
+    out: dict[str, dict[int, dict[int, int]]] = {}
+    rows = ledger.where(F.col("target").isin(sorted(parts)) & F.col("parts").isNotNull() & (F.col("lastseq") > 0))
+    for r in rows.groupBy("target", "parts", "part").agg(F.max("lastseq").alias("mark")).collect():
+        if r["parts"] != parts[r["target"]]:
+            out.setdefault(r["target"], {}).setdefault(r["parts"], {})[r["part"]] = int(r["mark"])
+    return out
+
+
 def compact_ledger(ledger: DataFrame) -> DataFrame:
     """One row per job with its latest state and its number of changes."""
     return latest_jobs(ledger.select(*[c for c, _ in LEDGER_COLUMNS]), with_changes=True)

@@ -91,6 +91,20 @@ def filter_after_key(df: DataFrame, key: str, marks: dict[int, int | None] | int
     return out.where(mark.isNull() | (col(key) > mark))
 
 
+def passed_marks(key: str, marks: dict[int, dict[int, int]]) -> Column:
+    """True for keys that lie at or below a mark of their part under any of several part counts.
+
+    ``marks`` maps a part count to the marks of its parts. A key is compared with the mark of the
+    part that held it under each count, so marks stay usable when the part count changes.
+    """
+    found = F.lit(False)
+    for parts, known in sorted(marks.items()):
+        if known:
+            mark = F.element_at(F.create_map(*[F.lit(x) for pair in sorted(known.items()) for x in pair]), part_of(key, parts))
+            found = found | F.coalesce(col(key) <= mark, F.lit(False))
+    return found
+
+
 def count_pending(df: DataFrame, key: str | None, parts: int, condition: str | None,
                   marks: dict[int, int | None] | None = None) -> DataFrame:
     """Rows still to copy per part under the load's own predicates.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.operators.ledger import last_watermarks
 from ferry.plans.config import ConfigRow, config_problems
@@ -55,11 +56,15 @@ def plan_jobs(spark: SparkSession, rows: list[ConfigRow], catalog: Catalog, ledg
     """
     bad = {(r.source, r.target) for r, _ in config_problems(spark, rows, catalog, resolve)}
     chosen = [r for r in select_rows(rows, catalog, targets) if (r.source, r.target) not in bad]
-    appended = {r.target for r in chosen if r.mode == "append" and r.pkey is not None}
+    appended = {r.target: r.parts for r in chosen if r.mode == "append" and r.pkey is not None}
     marks: dict[tuple[str, int], int] = {}
     if appended:
-        for m in (last_watermarks(ledger.where(ledger["target"].isin(sorted(appended))))
-                  .collect()):
+        known = ledger.where(ledger["target"].isin(sorted(appended)))
+        if "parts" in ledger.columns:
+            # A mark belongs to the part count that its job ran under; rows that don't tell it count for any.
+            now = F.create_map(*(F.lit(x) for pair in sorted(appended.items()) for x in pair))
+            known = known.where(F.col("parts").isNull() | (F.col("parts") == F.element_at(now, F.col("target"))))
+        for m in last_watermarks(known).collect():
             if m["lastseq"] is not None:
                 marks[(m["target"], m["part"])] = int(m["lastseq"])
     jobs = sorted(((r, p) for r in chosen for p in range(r.parts)), key=run_order_key)

@@ -445,3 +445,44 @@ def test_rows_from_before_the_stage_do_not_block_its_resume(spark, folder):
     tr.resume_stage(stage)
     assert outcomes(tr, stage)["t", 0]["rows"] == 7
     assert tr.warehouse.read_target("t", new).count() == 8
+
+
+def test_part_count_changes_between_stages_skip_and_repeat_nothing(spark, folder):
+    old, new = decl("old", ("id", "BIGINT")), decl("new", ("id", "BIGINT"))
+    tr = setup(spark, folder, {"old": spark.range(1, 41).where("id % 4 <> 3 OR id < 8")}, [old, new])
+    first = run(tr, [row("old", "new", "id", parts=4, trunc=False)])
+    planned = outcomes(tr, first)
+    everything = spark.range(1, 61).union(spark.range(50, 52))
+    everything.write.mode("overwrite").parquet(f"{folder}/src/old.parquet")
+    # Part 3 of 4 had reached key 7 only; the other parts had passed all of their keys up to 40.
+    wanted = sorted([r.id for r in everything.collect()])
+    for parts in (3, 4):
+        again = Transfer(spark, tr.sources, Warehouse(spark, f"{folder}/wh"), tr.catalog)
+        stage = run(again, [row("old", "new", "id", parts=parts, trunc=False)])
+        held = [r.id for r in again.warehouse.read_target("new", new).collect()]
+        assert sorted(held) == wanted
+        assert {p: o["lastseq"] for (_, p), o in outcomes(again, stage).items()} == {
+            p: max(i for i in wanted if i % parts == p) for p in range(parts)}
+    assert outcomes(again, first) == planned
+
+
+def test_stopped_stage_with_another_part_count_resumes(spark, folder, monkeypatch):
+    old, new = decl("old", ("id", "BIGINT")), decl("new", ("id", "BIGINT"))
+    tr = setup(spark, folder, {"old": spark.range(1, 41).where("id % 2 = 0")}, [old, new])
+    run(tr, [row("old", "new", "id", parts=2, trunc=False)])
+    spark.range(1, 61).write.mode("overwrite").parquet(f"{folder}/src/old.parquet")
+    tr = Transfer(spark, tr.sources, tr.warehouse, tr.catalog)
+    write, calls = Warehouse.write_loads, []
+
+    def crash(self, *args):
+        calls.append(1)
+        if len(calls) > 1:
+            raise OSError("lost")
+        write(self, *args)
+
+    monkeypatch.setattr(Warehouse, "write_loads", crash)
+    stage = run(tr, [row("old", "new", "id", parts=3, trunc=False, batch=4)])
+    assert {o["state"] for o in outcomes(tr, stage).values()} == {"failed"}
+    monkeypatch.setattr(Warehouse, "write_loads", write)
+    Transfer(spark, tr.sources, Warehouse(spark, f"{folder}/wh"), tr.catalog).resume_stage(stage)
+    assert sorted(r.id for r in tr.warehouse.read_target("new", new).collect()) == list(range(1, 61))
