@@ -9,6 +9,7 @@ the ledger and reported in the result; it does not stop the other jobs.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ferry.commands.context import Tables, open_transfer
+from ferry.loads.family import replace_family
 from ferry.loads.quarantine import backfill_missing_keys as _backfill
 from ferry.loads.quarantine import quarantine_load
 from ferry.loads.transfer import StageFailed, Transfer
+from ferry.loads.warehouse import Warehouse
 from ferry.operators.ledger import latest_jobs
 from ferry.operators.rows import count_pending, filter_after_key, filter_condition
 from ferry.plans.config import ConfigRow, derive_config, read_config
 from ferry.plans.stage import plan_jobs
+from ferry.session import new_work_dir
+from ferry.sources.tables import TableFolder
+from ferry.spec import Catalog, TableDecl
 
 MOVEMENTS, ACCOUNTS, AUDIT = "src_movements", "src_accounts", "src_audit"
+# The columns by which the tables of the order store refer to each other, and what their rows must meet.
+ORDER_STORE = {
+    "region": {}, "nation": {"n_regionkey": "region"}, "customer": {"c_nationkey": "nation"},
+    "supplier": {"s_nationkey": "nation"}, "part": {}, "orders": {"o_custkey": "customer"},
+    "lineitem": {"l_orderkey": "orders", "l_partkey": "part", "l_suppkey": "supplier"},
+}
+BALANCES = {"c_acctbal": "c_acctbal >= 0", "s_acctbal": "s_acctbal >= 0"}
 DEST_MOVEMENTS, DEST_ACCOUNTS, DEST_VOID, DEST_AUDIT = (
     "dest_movements", "dest_accounts", "dest_movements_void", "dest_audit")
 
@@ -162,6 +175,17 @@ def copy_matching_tables(spark: SparkSession, tables_dir: str, work_dir: str | N
                        .cast("bigint").alias("lastseq"))
 
 
+def replace_linked_tables(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replace the tables of the order store as one unit; rows written and kept out for each."""
+    folder = TableFolder(spark, tables_dir)
+    stored = {name: TableDecl.from_schema(name, folder.read(name).schema) for name in ORDER_STORE}
+    catalog = Catalog({name: TableDecl(name, tuple(
+        replace(c, check_expr=BALANCES.get(c.name), ref_table=parent, ref_column=parent and stored[parent].names[0])
+        for c in stored[name].columns for parent in [links.get(c.name)])) for name, links in ORDER_STORE.items()})
+    transfer = Transfer(spark, folder, Warehouse(spark, work_dir or new_work_dir(spark, "family")), catalog)
+    return replace_family(transfer, [ConfigRow(name, name, None, Decimal(1), 1, True, None, None) for name in ORDER_STORE])
+
+
 def copy_with_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load movements row by row; refused rows go to quarantine with reasons."""
     tables, transfer = open_transfer(spark, tables_dir, work_dir)

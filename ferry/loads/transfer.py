@@ -256,15 +256,18 @@ class Transfer:
         decl = self.catalog.get(target)
         return decl if decl is not None else TableDecl.from_schema(target, source_df.schema)
 
-    def parents(self, target: TableDecl) -> dict[str, DataFrame]:
-        """Parent keys per referencing column, read from the referenced targets."""
+    def parents(self, target: TableDecl, versions: dict[str, str] | None = None) -> dict[str, DataFrame]:
+        """Parent keys per referencing column, read from the referenced targets.
+
+        ``versions`` names unpublished versions to read instead, by lower-case target name.
+        """
         out = {}
         for c in target.columns:
             if c.ref_table:
                 parent = self.catalog.get(c.ref_table)
                 if parent is None:
                     continue
-                rows = self.warehouse.read_target(parent.name, parent)
+                rows = self.warehouse.read_target(parent.name, parent, version=(versions or {}).get(parent.name.lower()))
                 out[c.name] = rows.select(col(c.ref_column or c.name).alias(c.name))
         return out
 

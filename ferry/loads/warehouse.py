@@ -77,8 +77,11 @@ class Warehouse:
 
     def versions(self, name: str) -> list[str]:
         """Published versions of a target, the latest first."""
-        stamped = reversed(list_names(self.spark, f"{self.root}/versions/{name}"))
-        return list(dict.fromkeys(s.split("~", 1)[1] for s in stamped))
+        found = [s.split("~")[1:] for s in reversed(list_names(self.spark, f"{self.root}/versions/{name}"))]
+        if any(shared for _, *shared in found):  # versions that several targets have in common count once all are there
+            complete = set(list_names(self.spark, f"{self.root}/published"))
+            found = [f for f in found if len(f) == 1 or f[0] in complete]
+        return list(dict.fromkeys(version for version, *_ in found))
 
     def _publish(self, name: str, version: str) -> None:
         # Two workers may both find a version unpublished; the second file then changes nothing.
@@ -86,6 +89,13 @@ class Warehouse:
             stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
             write_text(self.spark, f"{self.root}/versions/{name}/{stamp}-{uuid.uuid4().hex[:8]}~{version}", "")
 
+    def publish_together(self, names: list[str], version: str) -> None:
+        """Publish one version of several targets at the same moment, by creating one file."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        for name in names:
+            write_text(self.spark, f"{self.root}/versions/{name}/{stamp}-{uuid.uuid4().hex[:8]}~{version}~together", "")
+        write_text(self.spark, f"{self.root}/published/{version}", "")
+
     def has_target(self, name: str) -> bool:
         if name.lower() in self._tables:
             return True
@@ -139,12 +149,14 @@ class Warehouse:
         """Commit one batch; ``replace`` leaves it as the target's only load."""
         self.write_loads(name, rows.withColumn(LOAD, F.lit(load_id)), replace)
 
-    def write_loads(self, name: str, rows: DataFrame, replace: bool, version: str | None = None) -> None:
+    def write_loads(self, name: str, rows: DataFrame, replace: bool, version: str | None = None,
+                    publish: bool = True) -> None:
         """Commit rows that carry their own ``_load`` value (several loads in one job).
 
         A replace writes a version of the target, by default a new one, and publishes it once the
         rows are complete; until then, and after a failure, readers find the earlier rows. Loads that
-        replace by the same ``version`` end up side by side.
+        replace by the same ``version`` end up side by side. Without ``publish`` the version stays
+        unseen until ``publish_together`` names it.
         """
         if name.lower() in self._tables:
             if replace:
@@ -152,7 +164,10 @@ class Warehouse:
             self._tables[name.lower()].append(rows)
             return
         if replace:
-            self._adoptable.pop(name, None)
+            if publish:
+                self._adoptable.pop(name, None)
+            else:
+                self._adopt(name)
             version = version or uuid.uuid4().hex
             path = f"{self.root}/targets/{name}/{version}"
         else:
@@ -160,7 +175,7 @@ class Warehouse:
             path = self.target_path(name)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD).parquet(path))
-        if replace:
+        if replace and publish:
             self._publish(name, version)
 
     def empty_target(self, name: str, decl: TableDecl, version: str) -> None:
