@@ -80,6 +80,12 @@ def recover_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.recover_jobs(tables.read("load_files"), tables.ledger)
 
 
+def clean_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files under the targets that can go: versions replaced twice since, and loads no batch recorded."""
+    tables = Tables(spark, tables_dir)
+    return recovery.removable_files(tables.read("load_files"), tables.ledger, tables.config)
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused rows per target, reason and offending value."""
     return recovery.quarantine_summary(Tables(spark, tables_dir).read("refused_rows"))

@@ -14,9 +14,11 @@ from ferry.commands.context import Tables
 from ferry.loads.warehouse import Warehouse
 from ferry.session import new_work_dir
 from ferry.spec import TableDecl
+from ferry.streaming.mirror import Mirror, mirror_stream, mirrored_schema
 from ferry.streaming.sync import progress_report, read_stream, stream_copy, stream_progress
 
-MOVEMENTS, AUDIT, DEST_VOID = "src_movements", "src_audit", "dest_movements_void"
+MOVEMENTS, AUDIT = "src_movements", "src_audit"
+DEST_MOVEMENTS, DEST_VOID = "dest_movements", "dest_movements_void"
 
 
 def stream_movements_sync(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -33,6 +35,17 @@ def stream_movements_sync(spark: SparkSession, tables_dir: str, work_dir: str |
     return wh.read_target(DEST_VOID, decl)
 
 
+def mirror_movements(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The current version of every movement that isn't void, kept from the extract as a stream."""
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, work_dir or new_work_dir(spark, "mirror"))
+    cfg, source, decl = t.config_row(DEST_MOVEMENTS), t.read(MOVEMENTS), t.catalog.get(MOVEMENTS)
+    target = "movements_mirror"
+    mirror_stream(read_stream(spark, tables_dir, MOVEMENTS, source.schema), wh, target, cfg.pkey, "extracted_at",
+                  f"{wh.root}/checkpoints/{target}", cfg.condition, decl).awaitTermination()
+    return Mirror(wh, target, cfg.pkey, "extracted_at").read(mirrored_schema(spark, source, decl))
+
+
 def stream_audit_append(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the audit extract, read as a stream, in an append-only folder."""
     t = Tables(spark, tables_dir)
@@ -55,4 +68,4 @@ def stream_progress_report(spark: SparkSession, tables_dir: str, work_dir: str |
     return progress_report(spark, f"{root}/jobs")
 
 
-__all__ = ["stream_audit_append", "stream_movements_sync", "stream_progress_report"]
+__all__ = ["mirror_movements", "stream_audit_append", "stream_movements_sync", "stream_progress_report"]

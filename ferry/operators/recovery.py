@@ -51,6 +51,32 @@ def recover_jobs(files: DataFrame, ledger: DataFrame) -> DataFrame:
     ).withColumnRenamed("resume_seq", "seq")
 
 
+def removable_files(files: DataFrame, ledger: DataFrame, config: DataFrame) -> DataFrame:
+    """Data files that nobody can need any more: file_id, target, reason and size_bytes.
+
+    reason is replaced (in a target that ``config`` replaces, at least two later stages have replaced the
+    file's stage, so it is neither the current version nor the one before) or orphan (no batch recorded
+    the load). Files of jobs that wait or run are never listed.
+    """
+    jobs = ledger.groupBy(*JOB).agg(F.max_by(F.struct("stage_id", "stage_ts", "state", "rows"), "seq").alias("j")).select(*JOB, "j.*")
+    stages = jobs.groupBy("target", "stage_id").agg(
+        F.max("stage_ts").alias("at"), F.bool_or((F.col("state") == "completed") | (F.col("rows") > 0)).alias("wrote"),
+    ).select("target", "stage_id", "wrote", F.struct("at", "stage_id").alias("place"))
+    current = stages.where("wrote").groupBy("target").agg(F.max("place").alias("current"))
+    before = (stages.where("wrote").join(current, "target").where(F.col("place") < F.col("current"))
+              .groupBy("target").agg(F.max("place").alias("before")))
+    replaces = config.where("trunc").select(F.lower("target").alias("name")).distinct()
+    outdated = (stages.join(before, "target").where(F.col("place") < F.col("before"))
+                .join(replaces, F.lower("target") == F.col("name"), "left_semi")
+                .select("target", "stage_id", F.lit(True).alias("outdated")))
+    recorded = _steps(ledger).where("recorded_rows > 0").select(*JOB, "seq", F.lit(True).alias("recorded"))
+    reason = F.when(F.col("outdated"), "replaced").when(F.col("recorded").isNull(), "orphan")
+    return (files.join(jobs.select(*JOB, "stage_id", "state"), JOB, "left").join(outdated, ["target", "stage_id"], "left")
+            .join(recorded, [*JOB, "seq"], "left")
+            .where(F.col("state").isNull() | ~F.col("state").isin("pending", "running"))
+            .select("file_id", "target", reason.alias("reason"), "size_bytes").where("reason IS NOT NULL"))
+
+
 def quarantine_summary(refused: DataFrame) -> DataFrame:
     """Refused rows per target and violation, and the first row refused for each.
 

@@ -42,34 +42,50 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def stream_copy(spark: SparkSession, stream: DataFrame, warehouse: Warehouse, target: str,
-                decl: TableDecl, checkpoint: str, condition: str | None = None,
-                source_decl: TableDecl | None = None, job_id: int | None = None, stage_id: int = 0,
-                available_now: bool = True) -> StreamingQuery:
-    """Copy arriving rows that pass ``condition`` into ``target``, converted.
+class StreamLedger:
+    """Ledger rows of a streaming job, one for each micro-batch.
 
-    Every micro-batch also appends a ledger row with the rows it wrote and the
-    running total; the row's seq is derived from the batch id, so a replay
-    finds its ledger row written. A micro-batch with a row that breaks a
-    declared constraint fails as a whole, and the stream stops there. Without a
+    A row's seq is derived from the batch id, so a replayed micro-batch finds its row written. Without a
     ``job_id`` the target's name gives one.
     """
-    job_id = crc32(target.encode()) if job_id is None else job_id
-    mine = F.col("job_id") == job_id
 
-    def record(seq: int, state: str, rows: int, batch_no: int) -> None:
-        known = warehouse.ledger().where(mine).agg(
+    def __init__(self, warehouse: Warehouse, target: str, condition: str | None, job_id: int | None = None,
+                 stage_id: int = 0):
+        self.warehouse, self.target, self.condition, self.stage_id = warehouse, target, condition, stage_id
+        self.job_id = crc32(target.encode()) if job_id is None else job_id
+        self._record(1, "pending", 0, 0)
+
+    def _record(self, seq: int, state: str, rows: int, batch_no: int) -> None:
+        known = self.warehouse.ledger().where(F.col("job_id") == self.job_id).agg(
             F.min("stage_ts"), F.count_if(F.col("seq") == seq)).first()
         if known[1]:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        warehouse.append_ledger([dict(
-            job_id=job_id, stage_id=stage_id, target=target, part=0, seq=seq, state=state, lastseq=0,
+        self.warehouse.append_ledger([dict(
+            job_id=self.job_id, stage_id=self.stage_id, target=self.target, part=0, seq=seq, state=state, lastseq=0,
             rows=rows, total=None, elapsed_us=None, ts=None if state == "pending" else now,
-            stage_ts=known[0] or now, recorded_at=now, mode="append", condition=condition,
+            stage_ts=known[0] or now, recorded_at=now, mode="append", condition=self.condition,
             batch=batch_no, replaced=False)])
 
-    record(1, "pending", 0, 0)
+    def add(self, batch_id: int, written: int) -> None:
+        """Record a micro-batch by the running total of rows."""
+        before = (self.warehouse.ledger()
+                  .where((F.col("job_id") == self.job_id) & (F.col("batch") < batch_id + 1))
+                  .agg(F.max_by("rows", "batch")).collect()[0][0])
+        self._record(batch_id + 2, "running", int(before or 0) + written, batch_id + 1)
+
+
+def stream_copy(spark: SparkSession, stream: DataFrame, warehouse: Warehouse, target: str,
+                decl: TableDecl, checkpoint: str, condition: str | None = None,
+                source_decl: TableDecl | None = None, job_id: int | None = None, stage_id: int = 0,
+                available_now: bool = True) -> StreamingQuery:
+    """Copy arriving rows that pass ``condition`` into ``target``, converted.
+
+    Every micro-batch also appends a ledger row with the running total of rows.
+    A micro-batch with a row that breaks a declared constraint fails as a
+    whole, and the stream stops there.
+    """
+    ledger = StreamLedger(warehouse, target, condition, job_id, stage_id)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = filter_condition(batch, condition)
@@ -86,14 +102,10 @@ def stream_copy(spark: SparkSession, stream: DataFrame, warehouse: Warehouse, ta
         payload = conformed.observe(obs, F.count(F.lit(1)).alias("rows")).select(
             *[col(c) for c in target_columns(conformed)])
         warehouse.write_load(target, payload, load_id, replace=False)
-        written = int(obs.get.get("rows") or 0)
-        before = (warehouse.ledger()
-                  .where(mine & (F.col("batch") < batch_id + 1))
-                  .agg(F.max_by("rows", "batch")).collect()[0][0])
-        record(batch_id + 2, "running", int(before or 0) + written, batch_id + 1)
+        ledger.add(batch_id, int(obs.get.get("rows") or 0))
 
     writer = (stream.writeStream.foreachBatch(load)
-              .option("checkpointLocation", checkpoint).queryName(f"copy_{target}_{job_id}"))
+              .option("checkpointLocation", checkpoint).queryName(f"copy_{target}_{ledger.job_id}"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -13,7 +13,9 @@ from ferry.commands.streams import stream_movements_sync
 from ferry.loads.warehouse import Warehouse
 from ferry.operators.ledger import (LEDGER_SCHEMA, ledger_consistency, latest_jobs,
                                     transfer_report)
+from ferry.operators.recovery import removable_files
 from ferry.spec import ColumnDecl, TableDecl
+from ferry.streaming.mirror import Mirror, mirror_stream
 from ferry.streaming.sync import read_stream, stream_copy
 
 T0 = dt.datetime(2024, 1, 1)
@@ -89,6 +91,44 @@ def test_stream_copy_survives_restarts_without_doubling(spark, folder):
     assert got == [(0, "void"), (1, "void"), (3, " VOID"), (4, "void")]
 
 
+def test_mirror_is_the_same_in_any_order_and_after_restarts(spark, folder):
+    # Made-up versions of four keys: 1 turns void, 2 was void before, 3 has no status, 0 has one version twice.
+    versions = [(1, 1, "ok"), (1, 2, "VOID"), (2, 1, "void"), (2, 3, "new"), (2, 2, "old"), (3, 1, None), (0, 5, "ok"), (0, 5, "ok")]
+    schema = "id BIGINT, at INT, status STRING"
+    for name, order in {"there": versions, "back": versions[::-1]}.items():
+        wh, frame = Warehouse(spark, f"{folder}/{name}/wh"), spark.createDataFrame([], schema)
+        for number, version in enumerate(order):
+            spark.createDataFrame([version], schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}/rows.parquet")
+            if number in (0, 4, 7):  # the stream stops in between, and then finds several files
+                stream = read_stream(spark, f"{folder}/{name}", "rows", frame.schema, max_files_per_trigger=1)
+                mirror_stream(stream, wh, "out", "id", "at", f"{folder}/{name}/ckpt",
+                              "lower(trim(status)) <> 'void'").awaitTermination()
+        mirror = Mirror(wh, "out", "id", "at")
+        assert sorted(tuple(r) for r in mirror.read(frame.schema).collect()) == [(0, 5, "ok"), (2, 3, "new")]
+        assert latest_jobs(wh.ledger()).first()["rows"] == len(versions) == len(mirror.published())
+        assert len(mirror._folders(mirror.published())) == 1  # the eighth batch took in all before it
+
+
+def test_removable_files_spare_the_last_two_versions(spark):
+    def change(job_id, stage, state, rows, target="a", seq=2):
+        at = T0 + dt.timedelta(days=stage)
+        return (job_id, stage, target, 0, seq, state, 0, rows, rows, 1, at, at, at)
+
+    ledger = spark.createDataFrame([
+        change(1, 1, "completed", 5), change(2, 2, "completed", 5), change(3, 3, "failed", 0), change(4, 4, "completed", 5),
+        change(5, 5, "running", 5), change(6, 1, "completed", 5, "b"), change(7, 2, "completed", 5, "b"),
+        change(8, 3, "completed", 5, "b")], LEDGER_SCHEMA)
+    files = spark.createDataFrame([
+        (1, "a", 1, 2), (2, "a", 2, 2), (3, "a", 3, 2), (4, "a", 4, 2), (5, "a", 5, 3), (6, "b", 6, 2), (7, "b", 6, 9),
+        (8, "a", 99, 1)], "file_id BIGINT, target STRING, job_id BIGINT, seq INT").withColumn("size_bytes", F.lit(10))
+    config = spark.createDataFrame([("A", True), ("b", False)], "target STRING, trunc BOOLEAN")
+    found = {r.file_id: r.reason for r in removable_files(files, ledger, config).collect()}
+    # Stages 4 and 5 replaced the target last; stage 3 wrote nothing, and the job of file 5 still runs.
+    assert found == {1: "replaced", 2: "replaced", 3: "replaced", 7: "orphan", 8: "orphan"}
+    rest = files.where(~F.col("file_id").isin(list(found)))
+    assert removable_files(rest, ledger, config).isEmpty()
+
+
 def test_stream_batch_replay_replaces(spark, folder):
     wh = Warehouse(spark, f"{folder}/wh")
     rows = spark.range(3).select(F.col("id"))
