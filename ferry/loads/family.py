@@ -34,7 +34,7 @@ def replace_family(transfer: Transfer, config: list[ConfigRow]) -> DataFrame:
 
     All rows must replace their targets. A row that breaks a constraint of its own is invalid; any other
     row with a reference to nothing that its parent's target will hold is orphaned. Both go to the
-    target's quarantine with their reasons. Returns target, level, total (candidates), rows (written),
+    target's quarantine with their reasons, where they stay even if a later load fails. Returns target, level, total (candidates), rows (written),
     invalid and orphaned. If a load fails, its error is raised, the jobs are recorded failed and every
     target stays as it was.
     """
