@@ -486,3 +486,23 @@ def test_stopped_stage_with_another_part_count_resumes(spark, folder, monkeypatc
     monkeypatch.setattr(Warehouse, "write_loads", write)
     Transfer(spark, tr.sources, Warehouse(spark, f"{folder}/wh"), tr.catalog).resume_stage(stage)
     assert sorted(r.id for r in tr.warehouse.read_target("new", new).collect()) == list(range(1, 61))
+
+
+def test_batches_are_checked_together_and_committed_one_by_one(spark, folder, monkeypatch):
+    old = decl("old", ("id", "BIGINT", {"key": True}), ("kg", "BIGINT"))
+    new = decl("new", ("id", "BIGINT", {"key": True}), ("kg", "BIGINT", {"check": "kg > 0"}))
+    # One odd id, in the third batch of its part, breaks the check.
+    src = spark.range(1, 61).select("id", F.when(F.col("id") == 37, -1).otherwise(5).alias("kg"))
+    tr = setup(spark, folder, {"old": src}, [old, new])
+    checks, check = [], Transfer._violations
+    monkeypatch.setattr(Transfer, "_violations", lambda self, *a: checks.append(1) or check(self, *a))
+    stage = run(tr, [row("old", "new", "id", parts=2, trunc=False, condition="id % 2 = 0", batch=4)])
+    assert len(checks) == 1
+    batches = tr.warehouse.ledger().where(f"stage_id = {stage} AND batch > 0 AND part = 0 AND state = 'running'")
+    assert sorted((r.batch, r.rows, r.lastseq) for r in batches.collect()) == [
+        (b, min(4 * b, 30), min(8 * b, 60)) for b in range(1, 9)]
+    stage = run(tr, [row("old", "new", "id", parts=2, trunc=False, condition="id % 2 = 1", batch=8)])
+    assert outcomes(tr, stage)["new", 1]["state"] == "failed"
+    assert outcomes(tr, stage)["new", 1]["lastseq"] == 31
+    held = tr.warehouse.read_target("new", new).where("id % 2 = 1")
+    assert sorted(r.id for r in held.collect()) == list(range(1, 32, 2))
