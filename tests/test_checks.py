@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from ferry.operators.checks import violation_flags
+from ferry.operators import checks
+from ferry.operators.checks import check_key, violation_flags
 from ferry.spec import ColumnDecl, TableDecl
 
 
@@ -31,3 +32,23 @@ def test_rows_of_a_very_common_parent_are_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert found == {False: 200_000}
     assert "skew=true" in plan
+
+
+def test_keys_are_grouped_without_a_join(spark):
+    new = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (4,), (None,), (None,)], "id INT")
+    held = spark.createDataFrame([(3,), (4,), (4,), (9,), (None,)], "code BIGINT")
+    found = check_key(new, "id", held, "code")
+    assert found.dtypes == [("id", "int"), ("reason", "string"), ("occurrences", "bigint")]
+    assert {tuple(r) for r in found.collect()} == {
+        (None, "null", 2), (2, "repeated", 2), (3, "existing", 1), (4, "repeated", 2), (4, "existing", 2)}
+    assert found.count() == 5
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in check_key(new, "id").collect()} == {(None, "null", 2), (2, "repeated", 2), (4, "repeated", 2)}
+
+
+def test_more_keys_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(checks, "KEYS_A_TASK", 10)
+    found = check_key(spark.range(95).union(spark.range(5)), "id", spark.range(90, 120))
+    assert found.rdd.getNumPartitions() == 14
+    assert {tuple(r) for r in found.collect()} == {(i, "repeated", 2) for i in range(5)} | {
+        (i, "existing", 1) for i in range(90, 95)}
